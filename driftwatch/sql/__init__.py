@@ -1,0 +1,18 @@
+"""DuckDB statements that state, in plain SQL, what some jobs return.
+
+Each ``<job>.sql`` file reads the tables as views named after them; tests run both
+the job and the statement on the same tables and compare the rows.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    folder = resources.files(__name__)
+    return {
+        entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
+        for entry in folder.iterdir()
+        if entry.name.endswith(".sql")
+    }

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from driftwatch.session import ship_with_tasks
+from driftwatch.sources.snapshots import landing_order
 
 ship_with_tasks(__name__)
 
@@ -99,7 +100,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 def distinct_uploads(config_docs: DataFrame) -> DataFrame:
     """One row per doc_id (an upload landed twice is one upload): first landing kept."""
     cols = [c for c in config_docs.columns if c != "doc_id"]
-    first = F.min_by(F.struct(*cols), F.col("landed_at"))
+    first = F.min_by(F.struct(*cols), landing_order(config_docs))
     return config_docs.groupBy("doc_id").agg(first.alias("d")).select("doc_id", "d.*")
 
 

@@ -20,10 +20,16 @@ ENDPOINTS = (SAVED_SEARCHES, TAGS)
 MAX_TAG_ID = 18446744073709551615
 
 
+def landing_order(df: DataFrame):
+    """Order of landings of one id: earliest first; landings at the same instant prefer
+    one with a body, then the smallest body, so the choice never depends on file order."""
+    return F.struct(F.col("landed_at"), F.col("body").isNull(), F.col("body"))
+
+
 def first_landings(snapshots: DataFrame) -> DataFrame:
-    """One row per fetch_id: the landing with the smallest landed_at, all columns."""
+    """One row per fetch_id: its first landing (:func:`landing_order`), all columns."""
     cols = [c for c in snapshots.columns if c != "fetch_id"]
-    first = F.min_by(F.struct(*cols), F.col("landed_at"))
+    first = F.min_by(F.struct(*cols), landing_order(snapshots))
     return snapshots.groupBy("fetch_id").agg(first.alias("f")).select("fetch_id", "f.*")
 
 
@@ -41,7 +47,8 @@ def _is_tag_id(e: Column) -> Column:
     value = F.try_variant_get(raw, "$", "decimal(20,0)")
     # Integers that fit a signed 64-bit value parse as BIGINT; larger ones as DECIMAL(p,0).
     integral = (kind == "BIGINT") | kind.isin("DECIMAL(19,0)", "DECIMAL(20,0)")
-    return F.coalesce(integral & value.isNotNull() & (value >= 0), F.lit(False))
+    in_range = (value >= 0) & (value <= F.lit(str(MAX_TAG_ID)).cast("decimal(20,0)"))
+    return F.coalesce(integral & value.isNotNull() & in_range, F.lit(False))
 
 
 def _element_ok(endpoint: Column, e: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions import render_template, template_problem
 from driftwatch.operators.skew import HotKeys, salted_join
-from driftwatch.operators.variables import distinct_vars, vars_map
+from driftwatch.operators.variables import vars_map
 
 ACCOUNT = ("account_id",)
 
@@ -18,7 +18,7 @@ def attach_vars(
     searches: DataFrame, variables: DataFrame, scope: Sequence[str] = ACCOUNT, hot: HotKeys | None = None
 ) -> DataFrame:
     """Add ``vars`` (the account's ``map<var_name, var_value>``) to every search row."""
-    maps = vars_map(distinct_vars(variables, scope), scope)
+    maps = vars_map(variables, scope)
     return salted_join(searches, maps, list(scope), "left", spread=["pos"], hot=hot)
 
 

@@ -65,9 +65,17 @@ def distinct_vars(local_vars: DataFrame, scope: Sequence[str] = ACCOUNT) -> Data
 
 
 def vars_map(variables: DataFrame, scope: Sequence[str] = ACCOUNT, name: str = "vars") -> DataFrame:
-    """One row per account: ``map<var_name, var_value>``. Input must be unique per name."""
-    entries = F.collect_list(F.struct("var_name", "var_value"))
-    return variables.groupBy(*scope).agg(F.map_from_entries(entries).alias(name))
+    """One row per account: ``map<var_name, var_value>``, in a single shuffle.
+
+    Entries are sorted and repeated names (copies of one variable) keep their first
+    entry, so no separate de-duplicating aggregation is needed.
+    """
+    entries = F.array_sort(F.collect_list(F.struct("var_name", "var_value")))
+    unique = F.filter(
+        entries,
+        lambda e, i: F.when(i == 0, F.lit(True)).otherwise(e["var_name"] != F.element_at(entries, i)["var_name"]),
+    )
+    return variables.groupBy(*scope).agg(F.map_from_entries(unique).alias(name))
 
 
 def merge_vars(local: DataFrame, pulled: DataFrame, scope: Sequence[str] = ACCOUNT) -> DataFrame:

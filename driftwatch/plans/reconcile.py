@@ -39,8 +39,9 @@ def job_hot_keys(state: State, scope: Sequence[str] = ACCOUNT) -> HotKeys:
 
 
 def configured_accounts(accounts: DataFrame, scope: Sequence[str] = ACCOUNT) -> DataFrame:
-    """Accounts that have a saved config (possibly empty); one row each."""
-    return accounts.filter(F.col("has_config")).select(*scope).distinct()
+    """Accounts that have a saved config (possibly empty); one row each (the manifest
+    holds one row per account)."""
+    return accounts.filter(F.col("has_config")).select(*scope)
 
 
 def configured_vars(state: State, scope: Sequence[str] = ACCOUNT) -> DataFrame:
@@ -95,7 +96,7 @@ class DiffResult:
 
 def _desired_rows(state: State, escape: bool, scope: Sequence[str], hot: HotKeys) -> DataFrame:
     ctx = configured_accounts(state.accounts, scope).join(
-        vars_map(distinct_vars(state.local_vars, scope), scope), list(scope), "left"
+        vars_map(state.local_vars, scope), list(scope), "left"
     )
     rows = salted_join(state.local_searches.select(*scope, "pos", "name", "query"), ctx, list(scope), "inner", spread=["pos"], hot=hot)
     return render_with(rows, escape=escape).drop("vars")

@@ -16,7 +16,9 @@ from driftwatch.operators.render import render_searches as _render
 from driftwatch.operators.variables import annotated_tags as _annotated
 from driftwatch.operators.variables import pull_vars as _pull_vars
 from driftwatch.operators.variables import tag_var_names as _tag_var_names
-from driftwatch.plans import audit, documents, fleet, history, landed, reconcile
+import datetime as dt
+
+from driftwatch.plans import audit, documents, fleet, history, landed, reconcile, timeline
 from driftwatch.sources import configs, snapshots
 from driftwatch.sources.tables import read_state, read_table
 
@@ -304,3 +306,9 @@ def tag_rename_history(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_order_fetches(spark: SparkSession, root: str) -> DataFrame:
     return history.out_of_order_fetches(read_table(spark, root, "api_snapshots"))
+
+
+def drift_timeline(spark: SparkSession, root: str, year: int = 2026) -> DataFrame:
+    """Daily drift for every day of ``year`` (UTC), from the landings saved or fetched
+    before each day's end."""
+    return timeline.drift_timeline(read_state(spark, root), _landed(spark, root), dt.date(year, 1, 1), dt.date(year, 12, 31))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions import PLACEHOLDER, template_problem
+from driftwatch.operators.skew import hot_keys
 from driftwatch.operators.templatize import tag_id_pairs, templatize, value_pairs
 from driftwatch.operators.variables import distinct_vars, merge_vars, pull_vars, tag_var_names
 from driftwatch.plans.reconcile import DiffResult, configured_accounts
@@ -24,12 +25,31 @@ HLL_LG_K = 14
 
 
 def distinct_remote_queries_approx(remote_searches: DataFrame) -> DataFrame:
-    """Per account an HLL estimate of distinct query texts; the sketch aggregates
-    partially on each task and merges, so a huge tenant needs no full shuffle of its rows."""
+    """Distinct query texts per account: exact for ordinary accounts, an HLL estimate
+    for the heaviest ones.
+
+    Ordinary accounts count distinct (account, 64-bit hash) pairs in two aggregations
+    whose first key includes the hash, so no account is a hot spot. Accounts from the
+    bounded hot-key list (far above 100 distinct texts) use a mergeable HLL sketch
+    instead: each task sends one compact sketch per account rather than its rows.
+    """
+    hot = hot_keys(remote_searches, ["account_id"])
+    rows = remote_searches.select("account_id", "query")
+    if hot.rows:
+        hot_ids = F.broadcast(hot.frame(rows.sparkSession).select("account_id"))
+        heavy = rows.join(hot_ids, "account_id", "left_semi")
+        rows = rows.join(hot_ids, "account_id", "left_anti")
+    exact = (
+        rows.select("account_id", F.xxhash64("query").alias("h")).distinct()
+        .groupBy("account_id").agg(F.count(F.lit(1)).alias("distinct_queries"))
+    )
+    if not hot.rows:
+        return exact
     sketch = F.hll_sketch_agg(F.col("query"), HLL_LG_K)
-    return remote_searches.groupBy("account_id").agg(
+    estimated = heavy.groupBy("account_id").agg(
         F.round(F.hll_sketch_estimate(sketch)).cast("bigint").alias("distinct_queries")
     )
+    return exact.unionByName(estimated)
 
 
 QUANTILES = [0.5, 0.9, 0.99]

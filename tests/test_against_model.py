@@ -69,3 +69,20 @@ def test_residual_drift_matches_model(spark, data):
     cols = ["account_id", "seq", "name", "op", "template", "old_query", "new_query"]
     expected = _model(data).residual()
     assert _rows(jobs.residual_drift_after_push(spark, _root(data)), cols) == sorted(expected)
+
+
+@pytest.mark.parametrize("data", SETS)
+def test_diff_with_forced_skew_handling_matches_model(spark, data):
+    # A tiny threshold marks the largest accounts as hot, so the salted joins and the
+    # split numbering run end to end on small tables.
+    from driftwatch.operators.skew import hot_keys
+    from driftwatch.plans.reconcile import diff
+    from driftwatch.sources.tables import read_state
+
+    state = read_state(spark, _root(data))
+    ids = state.local_searches.select("account_id").unionByName(state.remote_searches.select("account_id"))
+    hot = hot_keys(ids, ["account_id"], rows_per_task=20)
+    assert hot.rows
+    cols = ["account_id", "seq", "name", "op", "template", "old_query", "new_query"]
+    expected, _ = _model(data).diff()
+    assert _rows(diff(state, hot=hot).changes, cols) == sorted(expected)

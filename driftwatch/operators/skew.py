@@ -121,13 +121,14 @@ def salted_join(
     spread_cols = [F.col(c) if isinstance(c, str) else c for c in spread] or [
         F.col(c) for c in big.columns
     ]
-    salted_big = big.join(hot_df, keys, "left").withColumn(
+    # Hot keys may name a prefix of the join keys (an account inside a wider scope).
+    salted_big = big.join(hot_df, hot.keys, "left").withColumn(
         _SALT,
         F.when(F.col(_SALTS).isNull(), F.lit(0)).otherwise(
             F.pmod(F.xxhash64(*spread_cols), F.col(_SALTS)).cast("int")
         ),
     ).drop(_SALTS)
-    salted_small = small.join(hot_df, keys, "left").withColumn(
+    salted_small = small.join(hot_df, hot.keys, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1))
     ).drop(_SALTS)
     return salted_big.join(salted_small, keys + [_SALT], how).drop(_SALT)
@@ -148,6 +149,10 @@ class NameSplits:
     schema: T.StructType
     rows: tuple[tuple, ...]
 
+    @property
+    def keys(self) -> list[str]:
+        return [f.name for f in self.schema.fields if f.name != "_bounds"]
+
     def frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(list(self.rows), self.schema)
 
@@ -199,7 +204,7 @@ def number_by_name(
     name_bucket = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= prefix)), F.lit(0))
     width = F.coalesce(F.size(F.col("_bounds")), F.lit(0)) + 1
     bucket = F.when(first, width).otherwise(F.lit(0)) + name_bucket
-    bucketed = df.join(bounds, group, "left").withColumn("_bucket", bucket.cast("int")).drop("_bounds")
+    bucketed = df.join(bounds, splits.keys, "left").withColumn("_bucket", bucket.cast("int")).drop("_bounds")
     sizes = bucketed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")

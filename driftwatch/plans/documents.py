@@ -79,9 +79,10 @@ def write_documents(documents: DataFrame, out_dir: str, keep: DataFrame | None =
     """Write one document per account below ``out_dir/account_id=<id>/``.
 
     ``keep`` holds earlier documents of accounts that could not be produced this time;
-    they are carried over unchanged. ``out_dir`` must be a new folder.
+    they are carried over unchanged. ``out_dir`` should be a new folder per run; writing
+    the same run again replaces its own partial output.
     """
     docs = documents.select("account_id", "body")
     if keep is not None:
         docs = docs.unionByName(keep.select("account_id", "body").join(docs.select("account_id"), "account_id", "left_anti"))
-    docs.repartition("account_id").write.mode("errorifexists").partitionBy("account_id").text(out_dir)
+    docs.repartition("account_id").write.mode("overwrite").partitionBy("account_id").text(out_dir)

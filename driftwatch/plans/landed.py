@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.operators.skew import salted_join
-from driftwatch.plans.reconcile import DiffResult, diff
+from driftwatch.plans.reconcile import DiffResult, diff, job_hot_keys
+from driftwatch.session import materialize
 from driftwatch.sources import configs, snapshots
 from driftwatch.sources.tables import State
 from driftwatch.sources.versioned import write_version
@@ -28,7 +29,11 @@ class Landed:
 
     @staticmethod
     def parse(config_docs: DataFrame, api_snapshots: DataFrame) -> "Landed":
-        return Landed(configs.parse_uploads(config_docs), snapshots.classify_fetches(api_snapshots))
+        """Parse once and store: every refresh step reads the parsed landings again."""
+        return Landed(
+            materialize(configs.parse_uploads(config_docs)),
+            materialize(snapshots.classify_fetches(api_snapshots)),
+        )
 
 
 # ----------------------------------------------------------------- config uploads
@@ -110,7 +115,9 @@ def refresh_state(state: State, landed: Landed) -> State:
 
 
 def drift_from_landed(state: State, landed: Landed, escape: bool = True) -> DiffResult:
-    return diff(refresh_state(state, landed), escape=escape)
+    """The diff of the refreshed state. Heavy accounts are looked up in the base
+    tables, which avoids running the refresh once more just to find them."""
+    return diff(refresh_state(state, landed), escape=escape, hot=job_hot_keys(state))
 
 
 def reconcile_errors(state: State, landed: Landed, result: DiffResult | None = None) -> DataFrame:
@@ -147,7 +154,7 @@ def run_reconcile(state: State, landed: Landed, out_root: str, run_id: str) -> d
     rows, so no duplicates appear.
     """
     refreshed = refresh_state(state, landed)
-    result = diff(refreshed)
+    result = diff(refreshed, hot=job_hot_keys(state))
     outputs = {
         "accounts": refreshed.accounts,
         "local_vars": refreshed.local_vars,

@@ -150,7 +150,7 @@ def diff(state: State, escape: bool = True, scope: Sequence[str] = ACCOUNT, hot:
     )
     raw = diff_searches(current, desired, scope)
     raw = salted_join(raw, withheld, scope, "left_anti", spread=["name"], hot=hot)
-    names = state.local_searches.select(*scope, "name").unionByName(state.remote_searches.select(*scope, "name"))
+    names = state.local_searches.select(*hot.keys, "name").unionByName(state.remote_searches.select(*hot.keys, "name"))
     changes = order_changes(raw, scope, name_splits(names, hot)).select(*scope, *[c for c in CHANGE_COLUMNS if c != "account_id"])
     compared = configured_accounts(state.accounts, scope).join(withheld, scope, "left_anti")
     return DiffResult(changes=changes, errors=errors, compared=compared, current=current, desired=desired)

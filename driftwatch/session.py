@@ -59,12 +59,15 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def materialize(df):
-    """Cut ``df``'s lineage with a reliable checkpoint when the session names a shared
-    checkpoint folder (``spark.checkpoint.dir``); otherwise return ``df`` unchanged.
+    """Store ``df`` once for a job that reads it several times.
 
-    Jobs that feed one full pipeline into another use this at the boundary, so the
-    second pipeline plans (and retries) from stored data instead of the whole history.
+    With a shared checkpoint folder (``spark.checkpoint.dir``) this is a reliable
+    checkpoint, which also cuts the lineage: later stages plan and retry from stored
+    data. Without one, the data is persisted (memory, spilling to disk) and recomputed
+    from its lineage if an executor is lost.
     """
+    from pyspark import StorageLevel
+
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        return df
+        return df.persist(StorageLevel.MEMORY_AND_DISK)
     return df.checkpoint(eager=True)

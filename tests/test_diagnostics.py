@@ -7,7 +7,7 @@ import pytest
 
 from driftwatch import jobs
 from tests.model import PH, Model, key, load, problem, render, tag_var_name, templatize
-from tests.test_landed import _fetch_verdict, _first_landings, _upload_verdict
+from tests.test_landed import _fetch_check, _first_landings, _upload_check
 
 SETS = ["sf0.001", "odd"]
 STATE = ["accounts", "local_vars", "local_searches", "remote_searches", "feed_tags"]
@@ -215,17 +215,17 @@ def test_nested_expansion(spark, case):
 def test_histories(spark, case):
     root, t, m = case
     fetches = _first_landings(load(root, "api_snapshots"), "fetch_id")
-    verdicts = {f: _fetch_verdict(r) for f, r in fetches.items()}
+    checks = {f: _fetch_check(r) for f, r in fetches.items()}
     by_acc = defaultdict(list)
     for f, r in fetches.items():
-        if r["endpoint"] == "saved_searches" and verdicts[f][0] is None:
+        if r["endpoint"] == "saved_searches" and checks[f][0] is None:
             by_acc[r["account_id"]].append((r["fetched_at"], f))
     expected = []
     for a, fs in by_acc.items():
         fs.sort()
         for (_, prev), (_, cur) in zip(fs, fs[1:]):
-            old = dict(verdicts[prev][1])
-            new = dict(verdicts[cur][1])
+            old = dict(checks[prev][1])
+            new = dict(checks[cur][1])
             for n in set(old) | set(new):
                 if n not in old:
                     expected.append((cur, prev, n, "create", None, new[n]))
@@ -239,9 +239,9 @@ def test_histories(spark, case):
     uploads = _first_landings(load(root, "config_docs"), "doc_id")
     docs = defaultdict(list)
     for d, r in uploads.items():
-        verdict = _upload_verdict(r["body"])
-        if verdict[0] is None:
-            doc = verdict[1] or {}
+        check = _upload_check(r["body"])
+        if check[0] is None:
+            doc = check[1] or {}
             docs[r["account_id"]].append((r["saved_at"], d, doc))
     expected = []
     for a, ds in docs.items():

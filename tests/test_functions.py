@@ -31,7 +31,7 @@ def test_tag_var_name_examples(spark):
     assert got == cases
 
 
-def test_value_replacement_reference_case(spark):
+def test_value_replacement_basic(spark):
     pairs = F.array(F.struct(F.lit("foo bar").alias("needle"), F.lit("{{ q }}").alias("repl")))
     assert _one(spark, replace_each(F.col("q"), pairs), q="foo bar baz") == "{{ q }} baz"
 
@@ -98,7 +98,7 @@ def test_template_validity(spark):
     assert got == cases
 
 
-def test_diff_reference_case(spark):
+def test_diff_one_change_of_each_kind(spark):
     # Current side renders with tag = 1, desired side with tag = 2.
     current = spark.createDataFrame(
         [(1, "S1", "foo 1", "foo {{ tag }}"), (1, "S2", "bar", "bar")], "account_id bigint, name string, rendered string, template string"

@@ -24,7 +24,7 @@ def _first_landings(rows, key):
     return first
 
 
-def _fetch_verdict(r):
+def _fetch_check(r):
     """(reason or None, items) by the stated rules, with the standard JSON parser."""
     if r["status"] != 200:
         return "status", None
@@ -63,8 +63,8 @@ def _fetch_verdict(r):
 def test_snapshot_errors_and_latest_fetches(spark, data):
     root = _root(data)
     fetches = _first_landings(load(root, "api_snapshots"), "fetch_id")
-    verdicts = {f: _fetch_verdict(r) for f, r in fetches.items()}
-    expected_errors = sorted((f, v[0]) for f, v in verdicts.items() if v[0])
+    checks = {f: _fetch_check(r) for f, r in fetches.items()}
+    expected_errors = sorted((f, v[0]) for f, v in checks.items() if v[0])
     got_errors = sorted((r.fetch_id, r.reason) for r in jobs.ingest_snapshot_errors(spark, root).collect())
     assert got_errors == expected_errors
 
@@ -74,13 +74,13 @@ def test_snapshot_errors_and_latest_fetches(spark, data):
     ):
         latest = {}
         for f, r in fetches.items():
-            if r["endpoint"] == endpoint and verdicts[f][0] is None:
+            if r["endpoint"] == endpoint and checks[f][0] is None:
                 k = (r["fetched_at"], f)
                 if r["account_id"] not in latest or k > latest[r["account_id"]][0]:
                     latest[r["account_id"]] = (k, f)
         expected = []
         for a, (_, f) in latest.items():
-            for pos, item in enumerate(verdicts[f][1]):
+            for pos, item in enumerate(checks[f][1]):
                 if endpoint == "tags":
                     expected.append((a, f, pos, item[0], item[1]))
                 else:
@@ -89,7 +89,7 @@ def test_snapshot_errors_and_latest_fetches(spark, data):
         assert got == sorted(expected), endpoint
 
 
-def _upload_verdict(body):
+def _upload_check(body):
     if body is None:
         return None, None
     text = body[1:] if body.startswith("﻿") else body
@@ -109,19 +109,19 @@ def _upload_verdict(body):
 def test_config_errors_and_latest_uploads(spark, data):
     root = _root(data)
     uploads = _first_landings(load(root, "config_docs"), "doc_id")
-    verdicts = {d: _upload_verdict(r["body"]) for d, r in uploads.items()}
-    expected_errors = sorted((d, v[0]) for d, v in verdicts.items() if v[0])
+    checks = {d: _upload_check(r["body"]) for d, r in uploads.items()}
+    expected_errors = sorted((d, v[0]) for d, v in checks.items() if v[0])
     assert sorted((r.doc_id, r.reason) for r in jobs.ingest_config_errors(spark, root).collect()) == expected_errors
 
     latest = {}
     for d, r in uploads.items():
-        if verdicts[d][0] is None:
+        if checks[d][0] is None:
             k = (r["saved_at"], d)
             if r["account_id"] not in latest or k > latest[r["account_id"]][0]:
                 latest[r["account_id"]] = (k, d)
     exp_searches, exp_vars = [], []
     for a, (_, d) in latest.items():
-        doc = verdicts[d][1]
+        doc = checks[d][1]
         if doc is None:
             continue
         for pos, e in enumerate(doc.get("searches", [])):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from driftwatch.plans import documents
 from driftwatch.plans.reconcile import configured_accounts, configured_vars, diff, sync
 from driftwatch.sources.tables import State
-from driftwatch.sources.versioned import write_version
+from driftwatch.sources.versioned import is_committed, write_version
 
 
 def run_diff(state: State, out_root: str, run_id: str, escape: bool = True) -> dict[str, str]:
@@ -39,8 +39,13 @@ def run_sync(state: State, out_root: str, run_id: str, previous_documents: DataF
     }
     docs = documents.state_documents(synced.accounts.select("account_id"), synced.local_vars, synced.local_searches)
     folder = f"{out_root}/documents/run={run_id}"
-    documents.write_documents(docs, folder, keep=previous_documents)
     paths["documents"] = folder
+    marks = f"{out_root}/documents"
+    if not is_committed(docs.sparkSession, marks, run_id):
+        # An uncommitted folder of this run id is this run's own stopped attempt.
+        documents.write_documents(docs, folder, keep=previous_documents, replace_partial=True)
+        docs.sparkSession.createDataFrame([(run_id,)], "version string").coalesce(1).write.mode("overwrite").text(
+            f"{marks}/_commits/{run_id}")
     return paths
 
 

@@ -75,14 +75,15 @@ def state_documents(keys: DataFrame, variables: DataFrame, searches: DataFrame,
     return assemble(keys, var_lines(variables, scope), search_blocks(searches, scope), scope)
 
 
-def write_documents(documents: DataFrame, out_dir: str, keep: DataFrame | None = None) -> None:
+def write_documents(documents: DataFrame, out_dir: str, keep: DataFrame | None = None, replace_partial: bool = False) -> None:
     """Write one document per account below ``out_dir/account_id=<id>/``.
 
     ``keep`` holds earlier documents of accounts that could not be produced this time;
-    they are carried over unchanged. ``out_dir`` should be a new folder per run; writing
-    the same run again replaces its own partial output.
+    they are carried over unchanged. ``out_dir`` must be a new folder; only a caller
+    that knows the folder is its own unfinished output passes ``replace_partial``.
     """
     docs = documents.select("account_id", "body")
     if keep is not None:
         docs = docs.unionByName(keep.select("account_id", "body").join(docs.select("account_id"), "account_id", "left_anti"))
-    docs.repartition("account_id").write.mode("overwrite").partitionBy("account_id").text(out_dir)
+    mode = "overwrite" if replace_partial else "errorifexists"
+    docs.repartition("account_id").write.mode(mode).partitionBy("account_id").text(out_dir)

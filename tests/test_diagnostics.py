@@ -298,3 +298,41 @@ def test_sketch_bounds(spark, case):
     for name, v in holders.items():
         if len(v) > c50 + 0.01 * N:
             assert name in top
+
+
+def test_out_of_order_on_made_up_histories(spark):
+    """Made-up landing histories: one fully reversed long history, ties in both times,
+    repeated landings of one fetch, and an in-order history; against a brute force."""
+    from datetime import datetime, timedelta
+
+    from driftwatch.plans import history
+
+    t0 = datetime(2026, 1, 1)
+    rows = []
+    fetch = 1
+    for i in range(37):  # account 1: fetched in order, landed in reverse
+        rows.append((fetch, 1, "tags", t0 + timedelta(minutes=i), t0 + timedelta(days=1, minutes=-i)))
+        fetch += 1
+    for i in range(12):  # account 2: coarse times, so both fetched_at and landed_at tie
+        rows.append((fetch, 2, "saved_searches", t0 + timedelta(hours=i // 3), t0 + timedelta(days=1, hours=(11 - i) // 4)))
+        fetch += 1
+    rows.append((fetch, 2, "saved_searches", t0 + timedelta(hours=9), t0 + timedelta(days=3)))  # repeated landing
+    rows.append((fetch, 2, "saved_searches", t0 + timedelta(hours=9), t0 + timedelta(hours=10)))
+    fetch += 1
+    for i in range(5):  # account 3: in order, nothing late
+        rows.append((fetch, 3, "tags", t0 + timedelta(minutes=i), t0 + timedelta(minutes=i + 1)))
+        fetch += 1
+    schema = "fetch_id bigint, account_id bigint, endpoint string, fetched_at timestamp, landed_at timestamp, body string"
+    df = spark.createDataFrame([r + ("[]",) for r in rows], schema)
+
+    first = {}
+    for r in rows:
+        if r[0] not in first or r[4] < first[r[0]][4]:
+            first[r[0]] = r
+    expected = []
+    for f in first.values():
+        newer = sum(1 for g in first.values() if g[1:3] == f[1:3] and g[3] > f[3] and g[4] < f[4])
+        if newer:
+            expected.append((f[0], newer))
+    assert len(expected) > 36
+    assert _got(history.out_of_order_fetches(df), ["fetch_id", "newer_count"]) == sorted(expected)

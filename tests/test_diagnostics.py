@@ -336,3 +336,45 @@ def test_out_of_order_on_made_up_histories(spark):
             expected.append((f[0], newer))
     assert len(expected) > 36
     assert _got(history.out_of_order_fetches(df), ["fetch_id", "newer_count"]) == sorted(expected)
+
+
+def test_tag_references_on_made_up_searches(spark):
+    """Made-up searches whose tag references are orphaned, zero-padded, prefixes of
+    longer ids, zero, longer than any 64-bit id, or repeated; against a brute force."""
+    import re
+
+    from driftwatch.plans import audit
+    from driftwatch.sources.tables import State
+
+    tags = [(1, 0, 18446744073709551615, "Max"), (1, 1, 12, "Twelve"), (1, 2, 0, "Zero"), (2, 0, 5, "Five")]
+    searches = [
+        (1, 0, "a", "tag_id:12 OR tag_id:0012 OR tag_id:123"),
+        (1, 1, "b", "tag_id:000 tag_id:18446744073709551615 tag_id:184467440737095516150000"),
+        (1, 2, "c", "no references, tag_id: 12, tagid:12"),
+        (1, 3, "d", "(tag_id:1)tag_id:12tag_id:99"),
+        (2, 0, "e", "tag_id:5 tag_id:12 tag_id:05"),
+        (3, 0, "f", "tag_id:7"),
+    ]
+    from decimal import Decimal
+
+    spark_tags = spark.createDataFrame([(a, p, Decimal(t), n) for a, p, t, n in tags],
+                                       "account_id bigint, pos bigint, tag_id decimal(20,0), name string")
+    spark_searches = spark.createDataFrame(searches, "account_id bigint, pos bigint, name string, query string")
+    empty = spark.createDataFrame([], "account_id bigint")
+    state = State(accounts=empty, local_vars=empty, local_searches=empty, remote_searches=spark_searches, feed_tags=spark_tags)
+
+    ids = defaultdict(set)
+    for a, _, t, _ in tags:
+        ids[a].add(int(t))
+    runs = {(a, p): set(re.findall(r"tag_id:([0-9]+)", q)) for a, p, _, q in searches}
+    orphans = sorted((a, p, n, run) for a, p, n, q in searches for run in runs[(a, p)] if int(run) not in ids[a])
+    assert len(orphans) > 4
+    assert _got(audit.orphan_tag_references(state), ["account_id", "pos", "name", "ref_id"]) == orphans
+
+    counts = []
+    for a, tp, t, _ in tags:
+        exact = sum(1 for sa, sp, _, q in searches if sa == a and any(int(r) == int(t) for r in runs[(sa, sp)]))
+        prefix = sum(1 for sa, sp, _, q in searches if sa == a and f"tag_id:{int(t)}" in q
+                     and not any(int(r) == int(t) for r in runs[(sa, sp)]))
+        counts.append((a, tp, exact, prefix))
+    assert _got(audit.tag_reference_counts(state), ["account_id", "pos", "searches", "prefix_only"]) == sorted(counts)

@@ -140,10 +140,11 @@ def sync_until_stable(state: State) -> DataFrame:
 _PLACEHOLDER_RE = re.compile(PLACEHOLDER)
 
 
-def _expand_account(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Depth-first expansion of one account's variables (a small graph: one config)."""
-    values = dict(zip(pdf["var_name"], pdf["var_value"]))
-    valid = dict(zip(pdf["var_name"], pdf["valid"]))
+def _expand_account(names: list, texts: list, validity: list) -> list[tuple]:
+    """Depth-first expansion of one account's variables (a small graph: one config):
+    ``(var_name, status, expanded, depth)`` per variable."""
+    values = dict(zip(names, texts))
+    valid = dict(zip(names, validity))
     refs = {n: [m for m in _PLACEHOLDER_RE.findall(v) if m in values] if valid[n] else [] for n, v in values.items()}
     memo: dict[str, tuple[str, str | None, int | None]] = {}
 
@@ -188,8 +189,29 @@ def _expand_account(pdf: pd.DataFrame) -> pd.DataFrame:
         else:
             status, text, depth = visit(n, ())
             rows.append((n, status, text, depth))
-    out = pd.DataFrame(rows, columns=["var_name", "status", "expanded", "depth"])
-    out.insert(0, "account_id", pdf["account_id"].iloc[0])
+    return rows
+
+
+# Accounts whose variable graphs one Python call walks: enough to spread the fixed cost
+# of a call, few enough that a call's rows stay small.
+ACCOUNTS_PER_CALL = 256
+
+
+def _expand_accounts(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The accounts of one call, walked one after another over plain lists."""
+    pdf = pdf.sort_values("account_id", kind="stable")
+    accounts = pdf["account_id"].tolist()
+    names, texts, validity = pdf["var_name"].tolist(), pdf["var_value"].tolist(), pdf["valid"].tolist()
+    rows = []
+    start = 0
+    while start < len(accounts):
+        end = start
+        while end < len(accounts) and accounts[end] == accounts[start]:
+            end += 1
+        for row in _expand_account(names[start:end], texts[start:end], validity[start:end]):
+            rows.append((accounts[start], *row))
+        start = end
+    out = pd.DataFrame(rows, columns=["account_id", "var_name", "status", "expanded", "depth"])
     out["depth"] = out["depth"].astype("Int32")
     return out
 
@@ -197,7 +219,15 @@ def _expand_account(pdf: pd.DataFrame) -> pd.DataFrame:
 def nested_var_expansion(local_vars: DataFrame) -> DataFrame:
     """Fully expand variables that refer to other variables; report cycles and
     invalid templates. Validity is computed in the JVM; the per-account reference graph
-    (one config's variables) is walked in ``applyInPandas``."""
+    (one config's variables) is walked in ``applyInPandas``, about
+    :data:`ACCOUNTS_PER_CALL` accounts per call (accounts are hashed into calls, so the
+    number of calls follows the number of accounts)."""
     lv = distinct_vars(local_vars).withColumn("valid", template_problem(F.col("var_value")).isNull())
+    accounts = lv.agg(F.approx_count_distinct("account_id").alias("n")).first()["n"]
+    calls = max(1, -(-int(accounts) // ACCOUNTS_PER_CALL))
     schema = "account_id bigint, var_name string, status string, expanded string, depth int"
-    return lv.groupBy("account_id").applyInPandas(_expand_account, schema)
+    return (
+        lv.withColumn("_call", F.pmod(F.xxhash64("account_id"), F.lit(calls)))
+        .groupBy("_call")
+        .applyInPandas(_expand_accounts, schema)
+    )

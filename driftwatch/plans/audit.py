@@ -79,30 +79,37 @@ def var_value_overlaps(local_vars: DataFrame) -> DataFrame:
     """Pairs (inner, outer) of one account where inner's value occurs in outer's.
 
     Candidates meet on a short key: the first ``k`` characters of the inner value
-    (k = min(length, 4)) must be one of the outer value's substrings of length k. Each
-    outer value contributes its distinct short substrings only, so the work grows with
+    (k = min(length, 4)) must be one of the outer value's substrings of length k. Outer
+    values contribute their distinct 4-character substrings; shorter substrings only
+    in accounts that have a value shorter than 4 characters. So the work grows with
     the text, not with the square of an account's variable count; ``contains`` then
     confirms each candidate exactly.
     """
     lv = distinct_vars(local_vars).filter(F.length("var_value") > 0)
+    n = F.length("var_value")
     inner = lv.select(
         "account_id",
         F.col("var_name").alias("inner_var"),
         F.col("var_value").alias("inner_value"),
         F.substring("var_value", 1, SUBSTRING_KEY).alias("key"),
+        F.least(n, F.lit(SUBSTRING_KEY)).alias("_k"),
     )
-    n = F.length("var_value")
-    keys = F.flatten(F.transform(
-        F.sequence(F.lit(1), F.least(n, F.lit(SUBSTRING_KEY))),
-        lambda k: F.transform(F.sequence(F.lit(1), n - k + 1), lambda i: F.substring(F.col("var_value"), i, k)),
-    ))
-    outer = lv.select(
-        "account_id",
-        F.col("var_name").alias("outer_var"),
-        F.col("var_value").alias("outer_value"),
-        F.explode(F.array_distinct(keys)).alias("key"),
+
+    def substrings(length) -> F.Column:
+        return F.array_distinct(
+            F.transform(F.sequence(F.lit(1), n - length + 1), lambda i: F.substring(F.col("var_value"), i, length))
+        )
+
+    outer_cols = ["account_id", F.col("var_name").alias("outer_var"), F.col("var_value").alias("outer_value")]
+    long_keys = lv.filter(n >= SUBSTRING_KEY).select(*outer_cols, F.explode(substrings(F.lit(SUBSTRING_KEY))).alias("key"))
+    short_accounts = inner.filter(F.col("_k") < SUBSTRING_KEY).select("account_id").distinct()
+    short_keys = (
+        lv.join(short_accounts, "account_id", "left_semi")
+        .select("*", F.explode(F.sequence(F.lit(1), F.least(n, F.lit(SUBSTRING_KEY - 1)))).alias("_k"))
+        .select(*outer_cols, F.explode(substrings(F.col("_k"))).alias("key"))
     )
-    pairs = inner.join(outer, ["account_id", "key"]).filter(
+    outer = long_keys.unionByName(short_keys)
+    pairs = inner.drop("_k").join(outer, ["account_id", "key"]).filter(
         (F.col("inner_var") != F.col("outer_var")) & F.col("outer_value").contains(F.col("inner_value"))
     )
     return pairs.select(

@@ -378,3 +378,24 @@ def test_tag_references_on_made_up_searches(spark):
                      and not any(int(r) == int(t) for r in runs[(sa, sp)]))
         counts.append((a, tp, exact, prefix))
     assert _got(audit.tag_reference_counts(state), ["account_id", "pos", "searches", "prefix_only"]) == sorted(counts)
+
+
+def test_value_overlaps_on_made_up_values(spark):
+    """Made-up variables with one- to three-character values, equal values, repeated
+    characters, empty values and non-ASCII text; against a brute force."""
+    from driftwatch.plans import audit
+
+    rows = [
+        (1, "a", "x"), (1, "b", "xx"), (1, "c", "axxb"), (1, "d", "aaaa"), (1, "e", "aaaaaaaa"),
+        (1, "f", "aaaa"), (1, "g", ""), (1, "h", "is:unread"), (1, "i", "is:unread tag_id:1"),
+        (2, "a", "ab"), (2, "b", "cabd"), (2, "c", "žluť"), (2, "d", "kůň žluťoučký"), (2, "e", "ab"),
+        (3, "only", "alone"),
+    ]
+    df = spark.createDataFrame(rows, "account_id bigint, var_name string, var_value string")
+    expected = sorted(
+        (a, n1, n2, n1 < n2)
+        for a, n1, v1 in rows for b, n2, v2 in rows
+        if a == b and n1 != n2 and v1 and v2 and v1 in v2
+    )
+    assert len(expected) > 10
+    assert _got(audit.var_value_overlaps(df), ["account_id", "inner_var", "outer_var", "shadows"]) == expected

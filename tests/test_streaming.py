@@ -61,3 +61,35 @@ def test_stream_fetch_health_equals_batch_rule(spark):
         F.count(F.lit(1)).alias("fetches"), F.count(F.when(~F.col("valid"), 1)).alias("failed"))
     got = fetch_stream.stream_fetch_health(spark, root)
     assert _rows(got) == _rows(expected.select(*got.columns))
+
+
+def test_landing_engine_over_batches_with_a_stop(spark, scratch_dir, monkeypatch):
+    """All landings applied in three micro-batches that mix landing order, with a stop
+    after part of the last batch was written and a rerun of that batch: the state
+    equals the batch job's."""
+    from driftwatch.streaming import landing
+
+    root = _root("odd")
+    fetches = read_table(spark, root, "api_snapshots").withColumn("_part", F.pmod(F.xxhash64("fetch_id"), F.lit(3)))
+    engine = landing.LandingEngine(spark, os.path.join(scratch_dir, "engine"))
+    for batch_id in (0, 1):
+        engine.process(None, fetches.filter(F.col("_part") == batch_id).drop("_part"), batch_id)
+
+    real_write = landing.write_version
+    last = f"{2:012d}"
+
+    def stop_after_searches(df, table_root, version, *args, **kwargs):
+        path = real_write(df, table_root, version, *args, **kwargs)
+        if version == last and table_root.endswith("/remote_searches"):
+            raise RuntimeError("stopped")
+        return path
+
+    monkeypatch.setattr(landing, "write_version", stop_after_searches)
+    with pytest.raises(RuntimeError):
+        engine.process(None, fetches.filter(F.col("_part") == 2).drop("_part"), 2)
+    monkeypatch.setattr(landing, "write_version", real_write)
+    engine.process(None, fetches.filter(F.col("_part") == 2).drop("_part"), 2)
+
+    got = engine.result("remote_searches").filter(F.col("fetch_id").isNotNull()).select(
+        "account_id", "fetch_id", "pos", "name", "query")
+    assert _rows(got) == _rows(jobs.ingest_remote_searches(spark, root))

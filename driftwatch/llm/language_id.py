@@ -155,18 +155,15 @@ def identify(text: Column | str, profiles: Profiles, size: int = PROFILE) -> Col
     @F.arrow_udf("lang string, score double")
     def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            langs, scores = [], []
             for data, offsets in flat_slices(texts):
                 found, ends = text_profiles(data, offsets, size)
                 known = np.diff(ends) > 0
                 if tables:
                     apart = np.array([distances(found, ends, table, size) for table in tables])
-                    langs += [names[i] if ok else UNKNOWN for i, ok in zip(apart.argmin(0).tolist(), known.tolist())]
-                    scores.append(np.where(known, 1 - apart.min(0), 0.0))
+                    langs = [names[i] if ok else UNKNOWN for i, ok in zip(apart.argmin(0).tolist(), known.tolist())]
+                    scores = np.where(known, 1 - apart.min(0), 0.0)
                 else:
-                    langs += [UNKNOWN] * len(known)
-                    scores.append(np.zeros(len(known)))
-            values = np.concatenate(scores) if scores else np.zeros(0)
-            yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(values)], ["lang", "score"])
+                    langs, scores = [UNKNOWN] * len(known), np.zeros(len(known))
+                yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], ["lang", "score"])
 
     return nearest(text)

@@ -206,15 +206,13 @@ def score_quality(text: Column | str, model: LineModel | None) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [np.zeros(0)]
             for data, offsets in flat_slices(texts):
                 if model is None:
-                    parts.append(np.full(len(offsets) - 1, 0.5))
+                    yield pa.array(np.full(len(offsets) - 1, 0.5))
                     continue
                 features, lengths, per_text = line_features(data, offsets)
                 good = ((features - model.mean) / model.spread) @ model.weights[:-1] + model.weights[-1]
                 raw = _odds(document_scores(marginals(good, model.stay, per_text), lengths, per_text))
-                parts.append(1 / (1 + np.exp(-(model.scale[0] * raw + model.scale[1]))))
-            yield pa.array(np.concatenate(parts))
+                yield pa.array(1 / (1 + np.exp(-(model.scale[0] * raw + model.scale[1]))))
 
     return score(text)

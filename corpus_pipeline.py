@@ -45,9 +45,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
-    ranks = byte_bpe.read_ranks()
-    encoded = byte_bpe.tokenize(docs.select("doc_id", "text"), ranks).withColumn("decoded", byte_bpe.decode("token_ids", ranks))
-    return encoded.select("doc_id", "n_tokens", "token_ids", F.col("decoded").cast("string").alias("text"))
+    coded = byte_bpe.encode_and_decode("text", byte_bpe.read_ranks())
+    docs = docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+    return docs.select("doc_id", byte_bpe.token_count("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").cast("string").alias("text"))
 
 
 STAGES = [

@@ -11,11 +11,11 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from driftwatch.llm.flat_text import binary_array, flat_slices, gather_spans
@@ -24,7 +24,7 @@ from driftwatch.llm.pieces import PieceCache
 NO_PAIR = np.iinfo(np.int32).max
 #: Closing up a row costs its length, so longer pieces merge through a heap instead.
 MATRIX_WIDTH = 256
-MATRIX_CELLS = 1 << 21
+MATRIX_CELLS = 1 << 19
 ID_BYTES = 4
 
 
@@ -82,24 +82,36 @@ class ByteBpe:
     """The merges and token bytes of one vocabulary, and the pieces encoded so far."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        pairs = [
-            (ranks[token[:cut]], ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        ]
-        self.table = PairTable(*np.array(pairs, np.int32).reshape(-1, 3).T)
-        self.pair_ids = {(left, right): merged for left, right, merged in pairs}
-        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-        tokens = [b""] * (max(ranks.values()) + 1)
-        for token, rank in ranks.items():
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
+        tokens = [b""] * (max(self.ranks.values()) + 1)
+        for token, rank in self.ranks.items():
             tokens[rank] = token
         self.token_lengths = np.array([len(token) for token in tokens], np.int64)
         self.token_starts = np.cumsum(self.token_lengths) - self.token_lengths
         self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.cache = PieceCache(self.encode_spans)
 
+    @cached_property
+    def table(self) -> PairTable:
+        """Every way to put a token together from two others."""
+        ranks = self.ranks
+        pairs = (
+            number
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+            for number in (ranks[token[:cut]], ranks[token[cut:]], rank)
+        )
+        return PairTable(*np.fromiter(pairs, np.int32).reshape(-1, 3).T)
+
+    @cached_property
+    def pair_ids(self) -> dict[tuple[int, int], int]:
+        """The same as a dictionary, for pieces that merge one pair at a time."""
+        keys = self.table.keys[self.table.keys != -1]
+        lefts, rights = keys >> 32, keys & 0xFFFFFFFF
+        return dict(zip(zip(lefts.tolist(), rights.tolist()), self.table.find(lefts, rights).tolist()))
+
     def encode_spans(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of each byte span, merged as one piece: flat ids and their number per span."""
         lengths = ends - starts
@@ -187,10 +199,6 @@ def vocabulary(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-def joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
-    return pa.concat_arrays(parts) if parts else pa.array([], kind)
-
-
 def encode(text: Column | str, rank_file: bytes) -> Column:
     """Token ids of a text column, packed as little-endian unsigned 32-bit integers.
 
@@ -202,11 +210,9 @@ def encode(text: Column | str, rank_file: bytes) -> Column:
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = vocabulary(rank_file)
         for texts in batches:
-            parts = []
             for data, offsets in flat_slices(texts):
                 ids, bounds = bpe.cache.encode_texts(data, offsets)
-                parts.append(binary_array(ids.astype("<u4"), bounds))
-            yield joined(parts, pa.binary())
+                yield binary_array(ids.astype("<u4"), bounds)
 
     return encode_texts(text)
 
@@ -221,19 +227,30 @@ def decode(token_ids: Column | str, rank_file: bytes) -> Column:
     def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = vocabulary(rank_file)
         for packed in batches:
-            parts = []
             for data, offsets in flat_slices(packed):
-                values, bounds = bpe.decode_ids(np.frombuffer(data.tobytes(), "<u4"), offsets // ID_BYTES)
-                parts.append(binary_array(values, bounds))
-            yield joined(parts, pa.binary())
+                yield binary_array(*bpe.decode_ids(np.frombuffer(data.tobytes(), "<u4"), offsets // ID_BYTES))
 
     return decode_ids(token_ids)
 
 
-def tokenize(docs: DataFrame, rank_file: bytes, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``token_ids`` (packed, see :func:`encode`) and ``n_tokens``."""
-    encoded = docs.withColumn("token_ids", encode(F.col(text_col), rank_file))
-    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / ID_BYTES).cast("long"))
+def encode_and_decode(text: Column | str, rank_file: bytes) -> Column:
+    """A struct of ``token_ids`` and the bytes they decode to (``decoded``), made in one worker."""
+
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe = vocabulary(rank_file)
+        for texts in batches:
+            for data, offsets in flat_slices(texts):
+                ids, bounds = bpe.cache.encode_texts(data, offsets)
+                columns = [binary_array(ids.astype("<u4"), bounds), binary_array(*bpe.decode_ids(ids, bounds))]
+                yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+    return there_and_back(text)
+
+
+def token_count(token_ids: Column | str) -> Column:
+    """Number of packed token ids."""
+    return (F.octet_length(token_ids) / ID_BYTES).cast("long")
 
 
 def _without(matrix: np.ndarray, column: np.ndarray) -> np.ndarray:

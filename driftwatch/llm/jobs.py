@@ -28,11 +28,13 @@ def fold(id_col: str, folds: int) -> Column:
 
 def encode_documents(spark: SparkSession, root: str) -> DataFrame:
     """Token count of every document, with digests of its token ids and of their decoded bytes."""
-    ranks = byte_bpe.read_ranks()
-    encoded = byte_bpe.tokenize(table(spark, root, "documents").select("doc_id", "text"), ranks)
-    decoded = encoded.withColumn("decoded", byte_bpe.decode("token_ids", ranks))
-    return decoded.select(
-        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    coded = byte_bpe.encode_and_decode("text", byte_bpe.read_ranks())
+    docs = table(spark, root, "documents").select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
+    return docs.select(
+        "doc_id",
+        byte_bpe.token_count("token_ids").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -18,8 +18,8 @@ import regex
 from driftwatch.llm.flat_text import gather_spans, span_hashes
 
 OTHER, SPACE, LETTER, NUMBER = range(4)
-#: Distinct pieces a worker process remembers before it starts anew: some 100 MB.
-CACHE_PIECES = 2_000_000
+#: Distinct pieces a worker process remembers before it starts anew: some 40 MB.
+CACHE_PIECES = 1_000_000
 
 #: Encodes byte spans ``(data, starts, ends)`` to flat ids and their number for each span.
 SpanEncoder = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -105,11 +105,10 @@ class PieceCache:
         if not known.all():
             new = ~known
             ids, counts = self.encode(data, starts[new], ends[new])
-            hashes = np.concatenate([self.hashes, distinct[new]])
-            order = np.argsort(hashes, kind="stable")
-            self.hashes = hashes[order]
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])[order]
-            self.counts = np.concatenate([self.counts, counts])[order]
+            places = at[new]
+            self.hashes = np.insert(self.hashes, places, distinct[new])
+            self.starts = np.insert(self.starts, places, len(self.ids) + np.cumsum(counts) - counts)
+            self.counts = np.insert(self.counts, places, counts)
             self.ids = np.concatenate([self.ids, ids])
-            at = np.searchsorted(self.hashes, distinct)
+            at += np.cumsum(new) - new
         return at

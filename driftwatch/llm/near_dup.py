@@ -163,8 +163,8 @@ def _leaf_nodes(sets: DataFrame) -> DataFrame:
         if large.isEmpty():
             break
         sized = open_.join(small(large), "node", "left")
-        small = sized.where(F.col("size").isNull()).select(columns)
-        leaves = small if leaves is None else leaves.unionByName(small)
+        kept = sized.where(F.col("size").isNull()).select(columns)
+        leaves = kept if leaves is None else leaves.unionByName(kept)
         sized = sized.where(F.col("size").isNotNull())
         if depth < DEEPEST:
             open_ = materialize(sized.withColumn("node", F.explode(branch("node", "sketch"))).select(columns))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm import byte_bpe, exact_dedup, language_id, mixing, near_dup
+from driftwatch.llm.ship import ship_package
 from driftwatch.session import materialize, new_run_dir
 
 #: Texts whose n-grams are further out of place than this in every language are in none of them.
@@ -61,6 +62,7 @@ STAGES = [
 
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the documents table below ``root``."""
+    ship_package(spark)
     folder = new_run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):

@@ -19,10 +19,19 @@ from driftwatch.operators.variables import tag_var_names as _tag_var_names
 import datetime as dt
 
 from driftwatch.plans import audit, documents, fleet, history, landed, reconcile, timeline
+from driftwatch.session import materialize
 from driftwatch.sources import configs, snapshots
 from driftwatch.sources.tables import read_state, read_table
 
 
+def _parsed_uploads(spark: SparkSession, root: str) -> DataFrame:
+    return configs.parse_uploads(read_table(spark, root, "config_docs"))
+
+
+def _parsed_fetches(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.classify_fetches(read_table(spark, root, "api_snapshots"))
+
+
 def _landed(spark: SparkSession, root: str) -> landed.Landed:
     return landed.Landed.parse(read_table(spark, root, "config_docs"), read_table(spark, root, "api_snapshots"))
 
@@ -216,19 +225,19 @@ def popular_tag_names_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_config_searches(spark: SparkSession, root: str) -> DataFrame:
-    return landed.ingest_config_searches(_landed(spark, root).uploads)
+    return landed.ingest_config_searches(materialize(_parsed_uploads(spark, root)))
 
 
 def ingest_config_vars(spark: SparkSession, root: str) -> DataFrame:
-    return landed.ingest_config_vars(_landed(spark, root).uploads)
+    return landed.ingest_config_vars(materialize(_parsed_uploads(spark, root)))
 
 
 def ingest_config_errors(spark: SparkSession, root: str) -> DataFrame:
-    return configs.config_errors(_landed(spark, root).uploads)
+    return configs.config_errors(_parsed_uploads(spark, root))
 
 
 def parse_config_docs(spark: SparkSession, root: str) -> DataFrame:
-    uploads = _landed(spark, root).uploads.filter("valid")
+    uploads = materialize(_parsed_uploads(spark, root)).filter("valid")
     by_name = Window.partitionBy("doc_id").orderBy("var_name")
     var_rows = configs.upload_vars(uploads).select(
         "doc_id", "account_id", F.lit("var").alias("kind"), (F.row_number().over(by_name) - 1).cast("bigint").alias("pos"),
@@ -241,43 +250,43 @@ def parse_config_docs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return landed.upsert_accounts(read_table(spark, root, "accounts"), _landed(spark, root).uploads)
+    return landed.upsert_accounts(read_table(spark, root, "accounts"), materialize(_parsed_uploads(spark, root)))
 
 
 def upsert_local_searches(spark: SparkSession, root: str) -> DataFrame:
-    return landed.upsert_local_searches(read_table(spark, root, "local_searches"), _landed(spark, root).uploads)
+    return landed.upsert_local_searches(read_table(spark, root, "local_searches"), materialize(_parsed_uploads(spark, root)))
 
 
 def upsert_local_vars(spark: SparkSession, root: str) -> DataFrame:
-    return landed.upsert_local_vars(read_table(spark, root, "local_vars"), _landed(spark, root).uploads)
+    return landed.upsert_local_vars(read_table(spark, root, "local_vars"), materialize(_parsed_uploads(spark, root)))
 
 
 def ingest_remote_searches(spark: SparkSession, root: str) -> DataFrame:
-    return landed.ingest_remote_searches(_landed(spark, root).fetches)
+    return landed.ingest_remote_searches(materialize(_parsed_fetches(spark, root)))
 
 
 def ingest_remote_tags(spark: SparkSession, root: str) -> DataFrame:
-    return landed.ingest_remote_tags(_landed(spark, root).fetches)
+    return landed.ingest_remote_tags(materialize(_parsed_fetches(spark, root)))
 
 
 def ingest_snapshot_errors(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.snapshot_errors(_landed(spark, root).fetches)
+    return snapshots.snapshot_errors(_parsed_fetches(spark, root))
 
 
 def parse_search_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.flatten_items(_landed(spark, root).fetches, snapshots.SAVED_SEARCHES)
+    return snapshots.flatten_items(_parsed_fetches(spark, root), snapshots.SAVED_SEARCHES)
 
 
 def parse_tag_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return snapshots.flatten_items(_landed(spark, root).fetches, snapshots.TAGS)
+    return snapshots.flatten_items(_parsed_fetches(spark, root), snapshots.TAGS)
 
 
 def upsert_remote_searches(spark: SparkSession, root: str) -> DataFrame:
-    return landed.upsert_remote_searches(read_table(spark, root, "remote_searches"), _landed(spark, root).fetches)
+    return landed.upsert_remote_searches(read_table(spark, root, "remote_searches"), materialize(_parsed_fetches(spark, root)))
 
 
 def upsert_feed_tags(spark: SparkSession, root: str) -> DataFrame:
-    return landed.upsert_feed_tags(read_table(spark, root, "feed_tags"), _landed(spark, root).fetches)
+    return landed.upsert_feed_tags(read_table(spark, root, "feed_tags"), materialize(_parsed_fetches(spark, root)))
 
 
 def drift_from_landed(spark: SparkSession, root: str) -> DataFrame:
@@ -289,19 +298,19 @@ def reconcile_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_freshness(spark: SparkSession, root: str) -> DataFrame:
-    return history.snapshot_freshness(read_table(spark, root, "accounts"), _landed(spark, root).fetches)
+    return history.snapshot_freshness(read_table(spark, root, "accounts"), materialize(_parsed_fetches(spark, root)))
 
 
 def remote_change_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.remote_change_history(_landed(spark, root).fetches)
+    return history.remote_change_history(materialize(_parsed_fetches(spark, root)))
 
 
 def config_change_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.config_change_history(_landed(spark, root).uploads)
+    return history.config_change_history(materialize(_parsed_uploads(spark, root)))
 
 
 def tag_rename_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.tag_rename_history(_landed(spark, root).fetches)
+    return history.tag_rename_history(materialize(_parsed_fetches(spark, root)))
 
 
 def out_of_order_fetches(spark: SparkSession, root: str) -> DataFrame:
@@ -312,3 +321,11 @@ def drift_timeline(spark: SparkSession, root: str, year: int = 2026) -> DataFram
     """Daily drift for every day of ``year`` (UTC), from the landings saved or fetched
     before each day's end."""
     return timeline.drift_timeline(read_state(spark, root), _landed(spark, root), dt.date(year, 1, 1), dt.date(year, 12, 31))
+
+
+def pull_from_landed(spark: SparkSession, root: str) -> DataFrame:
+    return landed.pull_from_landed(read_state(spark, root), _landed(spark, root))
+
+
+def sync_from_landed(spark: SparkSession, root: str) -> DataFrame:
+    return landed.sync_from_landed(read_state(spark, root), _landed(spark, root))

@@ -9,11 +9,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.operators.skew import salted_join
-from driftwatch.plans.reconcile import DiffResult, diff, job_hot_keys
+from driftwatch.operators.variables import merge_vars, pull_vars
+from driftwatch.plans.reconcile import (
+    DiffResult,
+    configured_accounts,
+    configured_vars,
+    diff,
+    job_hot_keys,
+    pull_searches,
+)
 from driftwatch.session import materialize
 from driftwatch.sources import configs, snapshots
 from driftwatch.sources.tables import State
@@ -167,3 +175,67 @@ def run_reconcile(state: State, landed: Landed, out_root: str, run_id: str) -> d
         "errors": reconcile_errors(state, landed, result),
     }
     return {name: write_version(df, f"{out_root}/{name}", run_id) for name, df in outputs.items()}
+
+
+# ----------------------------------------------------------------- pull and sync of fresh landings
+
+
+def fetched_accounts(landed: Landed) -> DataFrame:
+    """Accounts with a valid response of both endpoints; all others can't be pulled."""
+    searches, tags = (snapshots.latest_valid_fetch(landed.fetches, e).select("account_id") for e in snapshots.ENDPOINTS)
+    return searches.join(tags, "account_id")
+
+
+def missing_fetches(state: State, landed: Landed) -> DataFrame:
+    """``account_id`` and ``endpoint`` of every response that withholds an account."""
+    accounts = state.accounts.select("account_id").unionByName(landed.fetches.select("account_id")).distinct()
+    wanted = accounts.select("account_id", F.explode(F.array(*map(F.lit, snapshots.ENDPOINTS))).alias("endpoint"))
+    valid = landed.fetches.filter("valid").select("account_id", "endpoint").distinct()
+    return wanted.join(valid, ["account_id", "endpoint"], "left_anti")
+
+
+def fetched_state(state: State, landed: Landed) -> State:
+    """The refreshed saved state, with what the latest responses say of the fetched accounts."""
+    fetched = fetched_accounts(landed)
+    return State(
+        accounts=upsert_accounts(state.accounts, landed.uploads),
+        local_vars=upsert_local_vars(state.local_vars, landed.uploads),
+        local_searches=upsert_local_searches(state.local_searches, landed.uploads),
+        remote_searches=ingest_remote_searches(landed.fetches).join(fetched, "account_id", "left_semi").drop("fetch_id"),
+        feed_tags=ingest_remote_tags(landed.fetches).join(fetched, "account_id", "left_semi").drop("fetch_id"),
+    )
+
+
+def pull_from_landed(state: State, landed: Landed) -> DataFrame:
+    """Each fetched account's starter config, one row per variable and per search."""
+    fresh = fetched_state(state, landed)
+    variables = pull_vars(fresh.feed_tags).select(
+        "account_id", F.lit("var").alias("kind"), F.col("tag_pos").alias("pos"),
+        F.col("var_name").alias("name"), F.col("var_value").alias("value"), "tag_name")
+    searches = pull_searches(fresh).select(
+        "account_id", F.lit("search").alias("kind"), "pos", "name",
+        F.col("query").alias("value"), F.lit(None).cast("string").alias("tag_name"))
+    return variables.unionByName(searches)
+
+
+def sync_from_landed(state: State, landed: Landed) -> DataFrame:
+    """The saved state after a sync, one row per variable and per search.
+
+    Accounts without a valid response of both endpoints are withheld: they keep what they
+    have saved (``synced`` is false), so a failed fetch never empties a config.
+    """
+    fresh = fetched_state(state, landed)
+    fetched = fetched_accounts(landed)
+    withheld = configured_accounts(fresh.accounts).join(fetched, "account_id", "left_anti")
+    merged = merge_vars(configured_vars(fresh), pull_vars(fresh.feed_tags)).join(fetched, "account_id", "left_semi")
+    kept = fresh.local_vars.join(withheld, "account_id", "left_semi")
+    variables = merged.withColumn("synced", F.lit(True)).unionByName(
+        kept.select("account_id", "var_name", "var_value").withColumn("synced", F.lit(False)))
+    place = F.row_number().over(Window.partitionBy("account_id").orderBy("var_name")) - 1
+    var_rows = variables.select(
+        "account_id", F.lit("var").alias("kind"), place.cast("bigint").alias("pos"),
+        F.col("var_name").alias("name"), F.col("var_value").alias("value"), "synced")
+    searches = pull_searches(fresh).withColumn("synced", F.lit(True)).unionByName(
+        fresh.local_searches.join(withheld, "account_id", "left_semi").withColumn("synced", F.lit(False)))
+    return var_rows.unionByName(searches.select(
+        "account_id", F.lit("search").alias("kind"), "pos", "name", F.col("query").alias("value"), "synced"))

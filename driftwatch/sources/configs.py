@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
 from driftwatch.session import ship_with_tasks
 from driftwatch.sources.snapshots import landing_order
 
 ship_with_tasks(__name__)
 
 PARSED = T.StructType([
-    T.StructField("doc_id", T.LongType()),
     T.StructField("has_body", T.BooleanType()),
     T.StructField("valid", T.BooleanType()),
     T.StructField("reason", T.StringType()),
@@ -31,17 +32,6 @@ PARSED = T.StructType([
         T.StructField("name", T.StringType()), T.StructField("query", T.StringType())]))),
 ])
 
-_ARROW_SCHEMA = pa.schema([
-    ("doc_id", pa.int64()),
-    ("has_body", pa.bool_()),
-    ("valid", pa.bool_()),
-    ("reason", pa.string()),
-    ("message", pa.string()),
-    ("vars", pa.list_(pa.struct([("name", pa.string()), ("value", pa.string())]))),
-    ("searches", pa.list_(pa.struct([("name", pa.string()), ("query", pa.string())]))),
-])
-
-
 def decode_config(body: str | None) -> tuple[bool, str | None, str | None, list | None, list | None]:
     """(valid, reason, message, vars, searches) of one document; ``None`` body is a removal.
 
@@ -54,7 +44,7 @@ def decode_config(body: str | None) -> tuple[bool, str | None, str | None, list
     text = body[1:] if body.startswith("﻿") else body
     try:
         doc = tomllib.loads(text)
-    except tomllib.TOMLDecodeError as exc:
+    except (ValueError, RecursionError) as exc:  # numbers of very many digits, very deep nesting
         return False, "syntax", str(exc), None, None
     variables = doc.get("vars", {})
     if not isinstance(variables, dict):
@@ -81,20 +71,14 @@ def decode_config(body: str | None) -> tuple[bool, str | None, str | None, list
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces ``body``, the last column, by the columns of :data:`PARSED`."""
+    kinds = [field.type for field in to_arrow_schema(PARSED)]
     for batch in batches:
-        ids = batch.column("doc_id").to_pylist()
-        bodies = batch.column("body").to_pylist()
-        cols: dict[str, list] = {name: [] for name in _ARROW_SCHEMA.names}
-        for doc_id, body in zip(ids, bodies):
-            valid, reason, message, variables, searches = decode_config(body)
-            cols["doc_id"].append(doc_id)
-            cols["has_body"].append(body is not None)
-            cols["valid"].append(valid)
-            cols["reason"].append(reason)
-            cols["message"].append(message)
-            cols["vars"].append(variables)
-            cols["searches"].append(searches)
-        yield pa.RecordBatch.from_pydict(cols, schema=_ARROW_SCHEMA)
+        bodies = batch.column(batch.num_columns - 1).to_pylist()
+        rows = [(body is not None, *decode_config(body)) for body in bodies]
+        parsed = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+        names = [*batch.schema.names[:-1], *PARSED.names]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *parsed], names)
 
 
 def distinct_uploads(config_docs: DataFrame) -> DataFrame:
@@ -107,8 +91,8 @@ def distinct_uploads(config_docs: DataFrame) -> DataFrame:
 def parse_uploads(config_docs: DataFrame) -> DataFrame:
     """Distinct uploads with has_body, valid, reason, message, vars and searches."""
     uploads = distinct_uploads(config_docs)
-    decoded = uploads.select("doc_id", "body").mapInArrow(_decode_batches, PARSED)
-    return uploads.drop("body").join(decoded, "doc_id")
+    kept = uploads.drop("body")
+    return uploads.select(*kept.columns, "body").mapInArrow(_decode_batches, T.StructType([*kept.schema.fields, *PARSED.fields]))
 
 
 def config_errors(uploads: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Landed service responses (raw JSON) -> validated, flattened rows.
 
-Parsing stays in the JVM: ``try_parse_json`` gives a VARIANT whose ``schema_of_variant``
+Parsing stays in the JVM: every element is a VARIANT whose ``schema_of_variant``
 tells the JSON type of every field, so a number where text is expected, a quoted or
 fractional id, or an object instead of an array are all caught (``from_json`` would
 coerce them silently). One row per distinct ``fetch_id``; repeated landings collapse to
@@ -41,33 +41,41 @@ def _is_string(e: Column, field: str) -> Column:
     return F.coalesce(_json_type(F.try_variant_get(e, f"$.{field}", "variant")) == "STRING", F.lit(False))
 
 
-def _is_tag_id(e: Column) -> Column:
+def _is_tag_id(e: Column, written: Column) -> Column:
+    """``written`` is the id as the response spells it: a value of 1.0 is no integer."""
     raw = F.try_variant_get(e, "$.id", "variant")
     kind = _json_type(raw)
     value = F.try_variant_get(raw, "$", "decimal(20,0)")
     # Integers that fit a signed 64-bit value parse as BIGINT; larger ones as DECIMAL(p,0).
-    integral = (kind == "BIGINT") | kind.isin("DECIMAL(19,0)", "DECIMAL(20,0)")
+    integral = ((kind == "BIGINT") | kind.isin("DECIMAL(19,0)", "DECIMAL(20,0)")) & written.rlike("^[0-9]+$")
     in_range = (value >= 0) & (value <= F.lit(str(MAX_TAG_ID)).cast("decimal(20,0)"))
     return F.coalesce(integral & value.isNotNull() & in_range, F.lit(False))
 
 
-def _element_ok(endpoint: Column, e: Column) -> Column:
+def _element_ok(endpoint: Column, e: Column, written_id: Column) -> Column:
     is_object = F.coalesce(_json_type(e).startswith("OBJECT"), F.lit(False))
     searches_ok = _is_string(e, "name") & _is_string(e, "query")
-    tags_ok = _is_tag_id(e) & _is_string(e, "name")
+    tags_ok = _is_tag_id(e, written_id) & _is_string(e, "name")
     return is_object & F.when(endpoint == TAGS, tags_ok).otherwise(searches_ok)
 
 
 def classify_fetches(snapshots: DataFrame) -> DataFrame:
     """Distinct fetches with ``valid``, ``reason`` (status, syntax, shape), ``message``
     and, for valid ones, ``items``: ``array<struct<name, query, tag_id>>``."""
+    # A key that repeats in an ignored field is no fault of the fields that count.
+    snapshots.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fetches = first_landings(snapshots)
-    v = F.try_parse_json(F.col("body"))
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    fetches = fetches.withColumn("_arr", arr).withColumn("_parsed", v.isNotNull())
-    endpoint = F.col("endpoint")
+    # The body is read as one field of an object with another field behind it: only a body
+    # that is exactly one JSON value leaves both as they are. Elements parse one by one, so
+    # a response may be larger than a single VARIANT can be.
+    wrapped = F.concat(F.lit('{"items":'), F.col("body"), F.lit(',"end":"m"}'))
+    read = F.from_json(wrapped, "items array<variant>, end string")
+    whole = (read["end"] == "m") & (F.json_object_keys(wrapped) == F.array(F.lit("items"), F.lit("end")))
+    written = F.when(F.col("endpoint") == TAGS, F.from_json(wrapped, "items array<struct<id:string>>")["items"])
+    fetches = fetches.withColumns({"_arr": read["items"], "_parsed": F.coalesce(whole, F.lit(False)), "_ids": written})
+    endpoint, ids = F.col("endpoint"), F.col("_ids")
     bad_index = F.array_position(
-        F.transform(F.col("_arr"), lambda e: _element_ok(endpoint, e)), F.lit(False)
+        F.transform(F.col("_arr"), lambda e, i: _element_ok(endpoint, e, F.get(ids, i)["id"])), F.lit(False)
     )
     reason = (
         F.when(F.col("status") != 200, F.lit("status"))
@@ -97,7 +105,7 @@ def classify_fetches(snapshots: DataFrame) -> DataFrame:
         .withColumn("valid", F.col("reason").isNull())
         .withColumn("message", message)
         .withColumn("items", F.when(F.col("valid"), items))
-        .drop("_arr", "_parsed", "body")
+        .drop("_arr", "_parsed", "_ids", "body")
     )
 
 

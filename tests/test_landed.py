@@ -1,5 +1,6 @@
 """Landed JSON responses and TOML uploads against direct Python parsing."""
 
+import datetime as dt
 import json
 import os
 import tomllib
@@ -7,6 +8,10 @@ from decimal import Decimal
 
 import pytest
 
+from driftwatch import schemas
+from driftwatch.plans import landed
+from driftwatch.sources import configs, snapshots
+from driftwatch.sources.tables import State
 from driftwatch import jobs
 from tests.model import load
 
@@ -31,14 +36,8 @@ def _fetch_check(r):
     if r["body"] is None:
         return "syntax", None
 
-    def no_dupes(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-
     try:
-        doc = json.loads(r["body"], object_pairs_hook=no_dupes, parse_float=Decimal)
+        doc = json.loads(r["body"], parse_float=Decimal)
     except ValueError:
         return "syntax", None
     if not isinstance(doc, list):
@@ -137,3 +136,55 @@ def test_config_errors_and_latest_uploads(spark, data):
     for a, (_, d) in latest.items():
         accounts[a] = uploads[d]["body"] is not None
     assert {r.account_id: r.has_config for r in jobs.upsert_accounts(spark, root).collect()} == accounts
+
+
+@pytest.mark.parametrize(("endpoint", "body", "reason"), [
+    ("saved_searches", "[]", None),
+    ("saved_searches", ' [{"name":"a","query":"b"}]\n', None),
+    ("saved_searches", "[] <html>sorry</html>", "syntax"),
+    ("saved_searches", "[] []", "syntax"),
+    ("saved_searches", '[],"x":1', "syntax"),
+    ("saved_searches", '[{"name":"a"', "syntax"),
+    ("saved_searches", "", "syntax"),
+    ("saved_searches", '{"name":"a","query":"b"}', "shape"),
+    ("saved_searches", '[{"name":"a","query":"b","note":{"k":1,"k":2}}]', None),
+    ("tags", '[{"id":18446744073709551615,"name":"a"}]', None),
+    ("tags", '[{"id":9223372036854775808.0,"name":"a"}]', "shape"),
+    ("tags", '[{"id":"7","name":"a"}]', "shape"),
+    ("tags", "[7]", "shape"),
+])
+def test_made_up_responses_are_judged_by_their_whole_body(spark, endpoint, body, reason):
+    now = dt.datetime(2026, 1, 1)
+    rows = spark.createDataFrame([(1, 1, endpoint, now, now, 200, body)], schemas.TABLES["api_snapshots"])
+    assert snapshots.classify_fetches(rows).select("reason").first()[0] == reason
+
+
+def test_uploads_that_break_the_parser_are_quarantined(spark):
+    """Made-up uploads: a number of 5,000 digits and very deep nesting."""
+    now = dt.datetime(2026, 1, 1)
+    bodies = ["x = " + "9" * 5000, "x = " + "[" * 100_000, '[vars]\na = "b"\n']
+    rows = spark.createDataFrame([(i, i, now, now, body) for i, body in enumerate(bodies)], schemas.TABLES["config_docs"])
+    assert [row.reason for row in configs.parse_uploads(rows).orderBy("doc_id").collect()] == ["syntax", "syntax", None]
+
+
+def test_only_fetched_accounts_are_synced_and_pulled(spark):
+    """Made-up accounts: 1 has both responses, 2 lacks its tags and keeps what it has saved."""
+    now = dt.datetime(2026, 1, 1)
+    make = lambda name, rows: spark.createDataFrame(rows, schemas.TABLES[name])
+    state = State(
+        accounts=make("accounts", [(1, True), (2, True), (3, False)]),
+        local_vars=make("local_vars", [(1, "own", "zz"), (2, "kept", "v")]),
+        local_searches=make("local_searches", [(1, 0, "old", "q"), (2, 5, "mine", "{{ kept }}")]),
+        remote_searches=make("remote_searches", []), feed_tags=make("feed_tags", []))
+    found = '[{"name":"n","query":"tag_id:4 zz"}]'
+    fetches = make("api_snapshots", [
+        (1, 1, "saved_searches", now, now, 200, found), (2, 1, "tags", now, now, 200, '[{"id":4,"name":"Go"}]'),
+        (3, 2, "saved_searches", now, now, 200, found), (4, 2, "tags", now, now, 500, None)])
+    parsed = landed.Landed.parse(make("config_docs", []), fetches)
+    assert sorted(map(tuple, landed.sync_from_landed(state, parsed).collect())) == [
+        (1, "search", 0, "n", "tag_id:{{ go_tag_id }} {{ own }}", True), (1, "var", 0, "go_tag_id", "4", True),
+        (1, "var", 1, "own", "zz", True), (2, "search", 5, "mine", "{{ kept }}", False), (2, "var", 0, "kept", "v", False)]
+    assert sorted(map(tuple, landed.pull_from_landed(state, parsed).collect())) == [
+        (1, "search", 0, "n", "tag_id:{{ go_tag_id }} {{ own }}", None), (1, "var", 0, "go_tag_id", "4", "Go")]
+    missing = landed.missing_fetches(state, parsed).collect()
+    assert sorted(map(tuple, missing)) == [(2, "tags"), (3, "saved_searches"), (3, "tags")]

@@ -20,13 +20,6 @@ LATENESS = "INTERVAL 24 HOURS"
 WINDOW = "INTERVAL 1 HOUR"
 
 
-def _committed(spark: SparkSession, table_root: str) -> list[str]:
-    try:
-        return committed_versions(spark, table_root)
-    except Exception:
-        return []
-
-
 def _run(stream: DataFrame, handle, progress: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handle)
@@ -43,7 +36,7 @@ def dedup_fetches(spark: SparkSession, root: str, out_root: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        done = _committed(spark, table)
+        done = committed_versions(spark, table)
         if version in done:
             return
         first = snapshots.first_landings(batch)
@@ -53,7 +46,7 @@ def dedup_fetches(spark: SparkSession, root: str, out_root: str) -> DataFrame:
         write_version(first, table, version)
 
     _run(read_landing_stream(spark, root, "api_snapshots"), handle, f"{out_root}/_progress")
-    done = _committed(spark, table)
+    done = committed_versions(spark, table)
     return spark.read.parquet(*[f"{table}/version={v}" for v in done])
 
 
@@ -66,7 +59,7 @@ def fetch_health(spark: SparkSession, root: str, out_root: str) -> DataFrame:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:012d}"
-        done = _committed(spark, counts_root)
+        done = committed_versions(spark, counts_root)
         if version in done:
             return
         fetches = snapshots.classify_fetches(batch).withColumn(
@@ -95,7 +88,7 @@ def fetch_health(spark: SparkSession, root: str, out_root: str) -> DataFrame:
         write_version(merged, counts_root, version)
 
     _run(read_landing_stream(spark, root, "api_snapshots"), handle, f"{out_root}/_progress")
-    done = _committed(spark, counts_root)
+    done = committed_versions(spark, counts_root)
     if not done:
         return spark.createDataFrame([], "account_id bigint, endpoint string, window_start timestamp, fetches bigint, failed bigint")
     return spark.read.parquet(f"{counts_root}/version={done[-1]}")

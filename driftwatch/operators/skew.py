@@ -25,10 +25,10 @@ from pyspark.sql import types as T
 
 # Rows per key above which a key is split across tasks.
 DEFAULT_ROWS_PER_TASK = 250_000
-# Upper bound on the number of hot keys kept (and broadcast).
-DEFAULT_MAX_HOT = 1_000
-# Upper bound on the number of salts per hot key.
-DEFAULT_MAX_SALTS = 512
+# A hot key has at least this share of all rows, so there are at most 100,000 of them.
+LEAST_SHARE = 1e-5
+# Names looked at for each range that a hot key's names are cut into.
+NAMES_PER_RANGE = 64
 
 _SALT = "_salt"
 _SALTS = "_salts"
@@ -38,12 +38,13 @@ _SALTS = "_salts"
 class HotKeys:
     """Heavy keys of a job with the number of salts each is spread over.
 
-    Holds at most ``max_hot`` rows, so it is kept on the driver and joined as a tiny
-    local relation (broadcast) wherever it is needed.
+    Holds at most ``1 / LEAST_SHARE`` rows, so it is kept on the driver and joined as a
+    small local relation (broadcast) wherever it is needed.
     """
 
     schema: T.StructType
     rows: tuple[tuple, ...]
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK
 
     @property
     def keys(self) -> list[str]:
@@ -57,24 +58,24 @@ def hot_keys(
     df: DataFrame,
     keys: Sequence[str],
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-    max_hot: int = DEFAULT_MAX_HOT,
-    max_salts: int = DEFAULT_MAX_SALTS,
 ) -> HotKeys:
-    """The (at most ``max_hot``) keys with more than ``rows_per_task`` rows of ``df``.
+    """The keys with more rows of ``df`` than one task should have: more than
+    ``rows_per_task`` and than ``LEAST_SHARE`` of all.
 
-    One aggregation over the key columns only (combined map-side), then a bounded
-    top-k brought to the driver.
+    One aggregation over the key columns only (combined map-side); what comes to the
+    driver is bounded by the share.
     """
     keys = list(keys)
     counts = df.select(*keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    salts = F.least(F.ceil(F.col("_rows") / F.lit(rows_per_task)), F.lit(max_salts)).cast("int")
-    top = (
-        counts.filter(F.col("_rows") > rows_per_task)
-        .orderBy(F.col("_rows").desc())
-        .limit(max_hot)
-        .select(*keys, salts.alias(_SALTS))
-    )
-    return HotKeys(top.schema, tuple(tuple(r) for r in top.collect()))
+    heavy = counts.filter(F.col("_rows") > rows_per_task)
+    found = heavy.select(*keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias(_SALTS))
+    if len(heavy.take(1)):
+        least = LEAST_SHARE * df.count()
+        if least > rows_per_task:
+            rows_per_task = int(least)
+            found = heavy.filter(F.col("_rows") > rows_per_task).select(
+                *keys, F.ceil(F.col("_rows") / F.lit(rows_per_task)).cast("int").alias(_SALTS))
+    return HotKeys(found.schema, tuple(tuple(r) for r in found.collect()), rows_per_task)
 
 
 def hot_accounts(*tables: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> HotKeys:
@@ -134,17 +135,10 @@ def salted_join(
     return salted_big.join(salted_small, keys + [_SALT], how).drop(_SALT)
 
 
-def name_prefix(name: Column) -> Column:
-    """A bigint that is monotone in the UTF-8 byte order of ``name``: its first seven
-    bytes, zero-padded. Equal prefixes tie; the order never inverts."""
-    hex7 = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 7)), 14, "0")
-    return F.conv(hex7, 16, 10).cast("bigint")
-
-
 @dataclass(frozen=True)
 class NameSplits:
-    """Per hot key, ascending :func:`name_prefix` boundaries that cut its names into
-    ranges of similar size. At most ``max_hot`` keys times ``max_salts`` values."""
+    """Per hot key, ascending names that cut its names into ranges of similar size: about
+    one for each ``rows_per_task`` rows of a hot key."""
 
     schema: T.StructType
     rows: tuple[tuple, ...]
@@ -158,22 +152,22 @@ class NameSplits:
 
 
 def name_splits(names: DataFrame, hot: HotKeys, name_col: str = "name") -> NameSplits:
-    """Quantile boundaries of the names of each hot key (``names`` holds the key
-    columns and ``name_col``). Empty when there is no hot key."""
+    """Boundaries of each hot key's names, from an even sample of them chosen by hash
+    (``names`` holds the key columns and ``name_col``). Empty when there is no hot key."""
     keys = hot.keys
     schema = T.StructType([f for f in hot.schema.fields if f.name in keys] + [
-        T.StructField("_bounds", T.ArrayType(T.LongType()))
+        T.StructField("_bounds", T.ArrayType(T.StringType()))
     ])
     if not hot.rows:
         return NameSplits(schema, ())
-    parts = max(r[-1] for r in hot.rows)
-    fractions = [i / parts for i in range(1, parts)]
-    hot_df = F.broadcast(hot.frame(names.sparkSession).select(*keys))
-    bounds = (
-        names.join(hot_df, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.array_distinct(F.percentile_approx(name_prefix(F.col(name_col)), fractions, 10_000)).alias("_bounds"))
-    )
+    hot_df = F.broadcast(hot.frame(names.sparkSession))
+    one_in = max(1, hot.rows_per_task // NAMES_PER_RANGE)
+    sample = names.filter(F.pmod(F.xxhash64(name_col), F.lit(one_in)) == 0).join(hot_df, keys)
+    sorted_names = sample.groupBy(*keys, _SALTS).agg(F.array_sort(F.collect_set(name_col)).alias("_names"))
+    size = F.size("_names")
+    cuts = F.transform(F.sequence(F.lit(1), F.greatest(F.col(_SALTS) - 1, F.lit(1))),
+                       lambda i: F.get(F.col("_names"), F.floor(i * size / F.col(_SALTS)).cast("int")))
+    bounds = sorted_names.select(*keys, F.array_distinct(cuts).alias("_bounds"))
     return NameSplits(schema, tuple(tuple(r) for r in bounds.collect()))
 
 
@@ -190,8 +184,8 @@ def number_by_name(
     unique.
 
     Without splits this is a plain window. With splits, a hot group is cut into
-    buckets that are contiguous ranges of the order (``first``, then the name-prefix
-    ranges), so each bucket is numbered in its own task and shifted by the sizes of
+    buckets that are contiguous ranges of the order (``first``, then the ranges
+    of names), so each bucket is numbered in its own task and shifted by the sizes of
     the buckets before it. Bucket numbers depend only on row content, which keeps the
     result deterministic under recomputation.
     """
@@ -200,8 +194,8 @@ def number_by_name(
     if splits is None or not splits.rows:
         return df.withColumn(out_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
     bounds = F.broadcast(splits.frame(df.sparkSession))
-    prefix = name_prefix(F.col(name_col))
-    name_bucket = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= prefix)), F.lit(0))
+    name = F.col(name_col)
+    name_bucket = F.coalesce(F.size(F.filter(F.col("_bounds"), lambda b: b <= name)), F.lit(0))
     width = F.coalesce(F.size(F.col("_bounds")), F.lit(0)) + 1
     bucket = F.when(first, width).otherwise(F.lit(0)) + name_bucket
     bucketed = df.join(bounds, splits.keys, "left").withColumn("_bucket", bucket.cast("int")).drop("_bounds")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions import PLACEHOLDER, template_problem
-from driftwatch.operators.skew import hot_keys
 from driftwatch.operators.templatize import tag_id_pairs, templatize, value_pairs
 from driftwatch.operators.variables import distinct_vars, merge_vars, pull_vars, tag_var_names
 from driftwatch.plans.reconcile import DiffResult, configured_accounts
@@ -25,31 +24,13 @@ HLL_LG_K = 14
 
 
 def distinct_remote_queries_approx(remote_searches: DataFrame) -> DataFrame:
-    """Distinct query texts per account: exact for ordinary accounts, an HLL estimate
-    for the heaviest ones.
+    """Distinct query texts per account, by a sketch that is exact for small sets.
 
-    Ordinary accounts count distinct (account, 64-bit hash) pairs in two aggregations
-    whose first key includes the hash, so no account is a hot spot. Accounts from the
-    bounded hot-key list (far above 100 distinct texts) use a mergeable HLL sketch
-    instead: each task sends one compact sketch per account rather than its rows.
+    Each task sends one compact sketch per account, never its rows, whatever their number.
     """
-    hot = hot_keys(remote_searches, ["account_id"])
-    rows = remote_searches.select("account_id", "query")
-    if hot.rows:
-        hot_ids = F.broadcast(hot.frame(rows.sparkSession).select("account_id"))
-        heavy = rows.join(hot_ids, "account_id", "left_semi")
-        rows = rows.join(hot_ids, "account_id", "left_anti")
-    exact = (
-        rows.select("account_id", F.xxhash64("query").alias("h")).distinct()
-        .groupBy("account_id").agg(F.count(F.lit(1)).alias("distinct_queries"))
-    )
-    if not hot.rows:
-        return exact
     sketch = F.hll_sketch_agg(F.col("query"), HLL_LG_K)
-    estimated = heavy.groupBy("account_id").agg(
-        F.round(F.hll_sketch_estimate(sketch)).cast("bigint").alias("distinct_queries")
-    )
-    return exact.unionByName(estimated)
+    estimated = F.round(F.hll_sketch_estimate(sketch)).cast("bigint").alias("distinct_queries")
+    return remote_searches.groupBy("account_id").agg(estimated)
 
 
 QUANTILES = [0.5, 0.9, 0.99]
@@ -141,12 +122,14 @@ _PLACEHOLDER_RE = re.compile(PLACEHOLDER)
 
 
 def _expand_account(names: list, texts: list, validity: list) -> list[tuple]:
-    """Depth-first expansion of one account's variables (a small graph: one config):
-    ``(var_name, status, expanded, depth)`` per variable."""
+    """Expansion of one account's variables (a small graph: one config):
+    ``(var_name, status, expanded, depth)`` per variable.
+
+    A variable is expanded once all that it refers to are; what is left over refers to a
+    cycle. Chains of any length work, as nothing calls itself."""
     values = dict(zip(names, texts))
     valid = dict(zip(names, validity))
     refs = {n: [m for m in _PLACEHOLDER_RE.findall(v) if m in values] if valid[n] else [] for n, v in values.items()}
-    memo: dict[str, tuple[str, str | None, int | None]] = {}
 
     def reach_invalid(start: str) -> bool:
         seen, todo = set(), [start]
@@ -160,35 +143,29 @@ def _expand_account(names: list, texts: list, validity: list) -> list[tuple]:
             todo.extend(refs[n])
         return False
 
-    def visit(n: str, chain: tuple[str, ...]) -> tuple[str, str | None, int | None]:
-        if n in memo:
-            return memo[n]
-        if n in chain:
-            return "cycle", None, None
-        status, depth, parts = "ok", 0, {}
-        for m in refs[n]:
-            s, text, d = visit(m, chain + (n,))
-            if s != "ok":
-                status = "cycle"
-                break
-            parts[m] = text
-            depth = max(depth, d + 1)
-        if status != "ok":
-            result = ("cycle", None, None)
-        else:
-            expanded = _PLACEHOLDER_RE.sub(lambda mt: parts.get(mt.group(1), ""), values[n])
-            result = ("ok", expanded, depth)
-        if not chain or status == "ok":
-            memo[n] = result
-        return result
-
+    users: dict[str, list[str]] = {n: [] for n in values}
+    open_refs = {n: len(set(found)) for n, found in refs.items()}
+    for n, found in refs.items():
+        for m in set(found):
+            users[m].append(n)
+    done: dict[str, tuple[str, int]] = {}
+    ready = [n for n, count in open_refs.items() if not count]
+    while ready:
+        n = ready.pop()
+        text = _PLACEHOLDER_RE.sub(lambda mt: done[mt.group(1)][0] if mt.group(1) in done else "", values[n]) if valid[n] else ""
+        done[n] = text, max((done[m][1] + 1 for m in refs[n]), default=0)
+        for user in users[n]:
+            open_refs[user] -= 1
+            if not open_refs[user]:
+                ready.append(user)
     rows = []
     for n in values:
         if reach_invalid(n):
             rows.append((n, "invalid", None, None))
+        elif n in done:
+            rows.append((n, "ok", *done[n]))
         else:
-            status, text, depth = visit(n, ())
-            rows.append((n, status, text, depth))
+            rows.append((n, "cycle", None, None))
     return rows
 
 

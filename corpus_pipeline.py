@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm import byte_bpe, exact_dedup, language_id, mixing, near_dup
-from driftwatch.llm.ship import ship_package
+from driftwatch.llm.ship import ship_package, small_batches
 from driftwatch.session import materialize, new_run_dir
 
 #: Texts whose n-grams are further out of place than this in every language are in none of them.
@@ -20,6 +20,7 @@ LEAST_LANGUAGE_SCORE = 0.25
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts in none of the corpus's languages, empty ones included; name missing languages."""
+    small_batches(spark)
     profiles = language_id.learn_profiles(docs)
     found = docs.withColumn("found_language", language_id.identify("text", profiles))
     known = found.where((F.col("found_language.lang") != language_id.UNKNOWN) & (F.col("found_language.score") >= LEAST_LANGUAGE_SCORE))
@@ -28,11 +29,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
+    small_batches(spark)
     return exact_dedup.exact_duplicates(docs).where("kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word passages."""
+    small_batches(spark)
     dropped = materialize(near_dup.near_duplicates(docs).where(~F.col("kept")).select(F.col("id").alias("doc_id")))
     return docs.join(near_dup.small(dropped), "doc_id", "left_anti").select(docs.columns)
 
@@ -46,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
+    small_batches(spark)
     coded = byte_bpe.encode_and_decode("text", byte_bpe.read_ranks())
     docs = docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
     return docs.select("doc_id", byte_bpe.token_count("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").cast("string").alias("text"))

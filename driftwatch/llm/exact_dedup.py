@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 BLANKS = r"[ \t-\r]+"
-TRIE_BYTES = 64 << 20
-BATCH_BYTES = 8 << 20
+TRIE_BYTES = 32 << 20
+BATCH_BYTES = 4 << 20
 HASH_BYTES = 8
 KEY_BYTES = HASH_BYTES + 8
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm import byte_bpe, exact_dedup, language_id, line_quality, metric_search, mixing, near_dup, pii, token_store
-from driftwatch.llm.ship import ship_package
+from driftwatch.llm.ship import ship_package, small_batches
 from driftwatch.session import materialize, new_run_dir
 
 #: From this probability on a document counts as good.
@@ -19,6 +19,7 @@ GOOD = 0.3
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    small_batches(spark)
     ship_package(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 

@@ -18,8 +18,8 @@ import regex
 from driftwatch.llm.flat_text import gather_spans, span_hashes
 
 OTHER, SPACE, LETTER, NUMBER = range(4)
-#: Distinct pieces a worker process remembers before it starts anew: some 40 MB.
-CACHE_PIECES = 1_000_000
+#: Distinct pieces a worker process remembers before it starts anew: some 20 MB.
+CACHE_PIECES = 500_000
 
 #: Encodes byte spans ``(data, starts, ends)`` to flat ids and their number for each span.
 SpanEncoder = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]

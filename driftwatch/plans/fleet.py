@@ -28,7 +28,8 @@ def distinct_remote_queries_approx(remote_searches: DataFrame) -> DataFrame:
 
     Each task sends one compact sketch per account, never its rows, whatever their number.
     """
-    sketch = F.hll_sketch_agg(F.col("query"), HLL_LG_K)
+    # Sketches leave out empty texts, so hashes are counted instead.
+    sketch = F.hll_sketch_agg(F.xxhash64("query"), HLL_LG_K)
     estimated = F.round(F.hll_sketch_estimate(sketch)).cast("bigint").alias("distinct_queries")
     return remote_searches.groupBy("account_id").agg(estimated)
 

@@ -14,9 +14,9 @@ def _one(spark, expr, **cols):
 
 def test_tag_var_name_examples(spark):
     cases = {
-        "GitHub": "github_tag_id",
-        "My Tag": "my_tag_tag_id",
-        "C++": "c__tag_id",
+        "R&D / Labs": "r_d___labs_tag_id",
+        "_x_": "_x_tag_id",
+        "2026": "2026_tag_id",
         "": "_tag_id",
         "Café": "caf_tag_id",
         "a--": "a__tag_id",
@@ -31,9 +31,9 @@ def test_tag_var_name_examples(spark):
     assert got == cases
 
 
-def test_value_replacement_basic(spark):
-    pairs = F.array(F.struct(F.lit("foo bar").alias("needle"), F.lit("{{ q }}").alias("repl")))
-    assert _one(spark, replace_each(F.col("q"), pairs), q="foo bar baz") == "{{ q }} baz"
+def test_replacement_takes_every_occurrence_and_no_pattern(spark):
+    pairs = F.array(F.struct(F.lit("a.c").alias("needle"), F.lit("{{ dot }}").alias("repl")))
+    assert _one(spark, replace_each(F.col("q"), pairs), q="a.c abc a.ca.c") == "{{ dot }} abc {{ dot }}{{ dot }}"
 
 
 def test_replacement_is_sequential_in_given_order(spark):
@@ -98,17 +98,16 @@ def test_template_validity(spark):
     assert got == cases
 
 
-def test_diff_one_change_of_each_kind(spark):
-    # Current side renders with tag = 1, desired side with tag = 2.
-    current = spark.createDataFrame(
-        [(1, "S1", "foo 1", "foo {{ tag }}"), (1, "S2", "bar", "bar")], "account_id bigint, name string, rendered string, template string"
-    )
-    desired = spark.createDataFrame(
-        [(1, "S1", "foo 2", "foo {{ tag }}"), (1, "S3", "baz", "baz")], "account_id bigint, name string, rendered string, template string"
-    )
+def test_diff_numbers_changes_by_kind_and_name_for_each_account(spark):
+    schema = "account_id bigint, name string, rendered string, template string"
+    current = spark.createDataFrame([(7, "b", "old", "old"), (7, "a", "gone", "gone"), (7, "same", "x", "x"), (8, "z", "1", "1")], schema)
+    desired = spark.createDataFrame([(7, "b", "new", "{{ n }}"), (7, "B", "more", "more"), (7, "same", "x", "{{ x }}")], schema)
     changes = order_changes(diff_searches(current, desired))
-    got = sorted((r.seq, r.name, r.op, r.old_query, r.new_query) for r in changes.collect())
-    assert got == [(1, "S1", "update", "foo 1", "foo 2"), (2, "S3", "create", None, "baz"), (3, "S2", "delete", "bar", None)]
+    got = sorted((r.account_id, r.seq, r.name, r.op, r.old_query, r.new_query) for r in changes.collect())
+    assert got == [
+        (7, 1, "B", "create", None, "more"), (7, 2, "b", "update", "old", "new"),
+        (7, 3, "a", "delete", "gone", None), (8, 1, "z", "delete", "1", None),
+    ]
 
 
 def test_diff_of_equal_sides_is_empty(spark):
@@ -139,3 +138,12 @@ def test_numbering_with_splits_equals_window(spark):
     plain = number_by_name(df, ["account_id"], F.col("late"), "name", "seq")
     split = number_by_name(df, ["account_id"], F.col("late"), "name", "seq", splits)
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, split.collect()))
+
+
+def test_names_with_one_beginning_are_cut_into_even_ranges(spark):
+    rows = [(1, f"Firehose of many feeds {i:05d}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "account_id bigint, name string").withColumn("late", F.lit(False))
+    splits = name_splits(df, hot_keys(df, ["account_id"], rows_per_task=100))
+    bounds = splits.rows[0][1]
+    sizes = [sum(low <= name < high for _, name in rows) for low, high in zip(["", *bounds], [*bounds, "~"])]
+    assert len(sizes) == 20 and max(sizes) <= 2 * min(sizes)

@@ -156,9 +156,7 @@ def sync_until_stable(spark: SparkSession, root: str) -> DataFrame:
 def export_state_documents(spark: SparkSession, root: str) -> DataFrame:
     state = read_state(spark, root)
     keys = reconcile.configured_accounts(state.accounts)
-    lv = reconcile.configured_vars(state)
-    ls = state.local_searches.join(keys, "account_id", "left_semi")
-    return documents.state_documents(keys, lv, ls)
+    return documents.state_documents(keys, reconcile.configured_vars(state), reconcile.configured_searches(state))
 
 
 def push_result(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +164,8 @@ def push_result(spark: SparkSession, root: str) -> DataFrame:
 
 
 def push_requests(spark: SparkSession, root: str) -> DataFrame:
-    return reconcile.push_requests(reconcile.diff(read_state(spark, root)))
+    state = read_state(spark, root)
+    return reconcile.push_requests(reconcile.diff(state), state.remote_searches, read_table(spark, root, "remote_search_ids"))
 
 
 def residual_drift_after_push(spark: SparkSession, root: str) -> DataFrame:

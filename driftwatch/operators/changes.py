@@ -25,14 +25,14 @@ def latest_by_name(searches: DataFrame, cols: Sequence[str], scope: Sequence[str
     )
 
 
-def diff_searches(current: DataFrame, desired: DataFrame, scope: Sequence[str] = ACCOUNT) -> DataFrame:
-    """Classify names of two resolved sides, each unique per (scope, name) with columns
-    ``rendered`` and ``template``.
+def compare_searches(current: DataFrame, desired: DataFrame, scope: Sequence[str] = ACCOUNT) -> DataFrame:
+    """One row for every name of two resolved sides, each unique per (scope, name) with
+    columns ``rendered`` and ``template``.
 
     One full outer join on (scope, name): keeping ``name`` in the key spreads a large
-    account over many tasks. Equal rendered texts give no row; a rename is a delete and
-    a create. ``template`` is the desired template for create and update, the current
-    template for delete.
+    account over many tasks. ``op`` is create, update or delete, and null where both
+    rendered texts are equal; a rename is a delete and a create. ``template`` is the
+    current template for delete and the desired template otherwise.
     """
     keys = [*scope, "name"]
     cur = current.select(*keys, F.col("rendered").alias("old_query"), F.col("template").alias("cur_tpl"), F.lit(True).alias("_c"))
@@ -43,17 +43,13 @@ def diff_searches(current: DataFrame, desired: DataFrame, scope: Sequence[str] =
         .when(F.col("_d").isNull(), F.lit("delete"))
         .when(~F.col("old_query").eqNullSafe(F.col("new_query")), F.lit("update"))
     )
-    return (
-        both.withColumn("op", op)
-        .filter(F.col("op").isNotNull())
-        .select(
-            *keys,
-            "op",
-            F.when(F.col("op") == "delete", F.col("cur_tpl")).otherwise(F.col("des_tpl")).alias("template"),
-            F.when(F.col("op") != "create", F.col("old_query")).alias("old_query"),
-            F.when(F.col("op") != "delete", F.col("new_query")).alias("new_query"),
-        )
-    )
+    template = F.when(F.col("_d").isNull(), F.col("cur_tpl")).otherwise(F.col("des_tpl"))
+    return both.select(*keys, op.alias("op"), template.alias("template"), "old_query", "new_query")
+
+
+def diff_searches(current: DataFrame, desired: DataFrame, scope: Sequence[str] = ACCOUNT) -> DataFrame:
+    """The rows of :func:`compare_searches` that differ: the change set."""
+    return compare_searches(current, desired, scope).filter(F.col("op").isNotNull())
 
 
 def order_changes(changes: DataFrame, scope: Sequence[str] = ACCOUNT, splits: NameSplits | None = None) -> DataFrame:
@@ -75,10 +71,7 @@ def change_report(changes: DataFrame, scope: Sequence[str] = ACCOUNT) -> DataFra
     )
 
 
-def apply_changes(current: DataFrame, changes: DataFrame, scope: Sequence[str] = ACCOUNT) -> DataFrame:
-    """Make a resolved snapshot (scope, name, query) match a change set: names with any
-    change are replaced by the change's new text, deletes drop out."""
-    keys = [*scope, "name"]
-    untouched = current.select(*keys, "query").join(changes.select(*keys), keys, "left_anti")
-    written = changes.filter(F.col("op") != "delete").select(*keys, F.col("new_query").alias("query"))
-    return untouched.unionByName(written)
+def apply_changes(compared: DataFrame, scope: Sequence[str] = ACCOUNT) -> DataFrame:
+    """The searches (scope, name, query) that hold once every change of
+    :func:`compare_searches` is applied: deleted names drop out, all others have the new text."""
+    return compared.filter(~F.col("op").eqNullSafe("delete")).select(*scope, "name", F.col("new_query").alias("query"))

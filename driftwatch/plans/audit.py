@@ -194,8 +194,8 @@ def tag_reference_counts(state: State) -> DataFrame:
 
 def escape_only_updates(state: State, result: DiffResult) -> DataFrame:
     """Updates that vanish when the desired template is rendered without escaping."""
-    updates = result.changes.filter(F.col("op") == "update").withColumn("pos", F.xxhash64("name"))
-    with_vars = attach_vars(updates, state.local_vars)
+    updates = result.drift.filter(F.col("op") == "update").withColumn("pos", F.xxhash64("name"))
+    with_vars = attach_vars(updates, state.local_vars, hot=result.hot)
     unescaped = render_template(F.col("template"), F.col("vars"), escape=False)
     return with_vars.withColumn("unescaped_query", unescaped).filter(
         F.col("unescaped_query") == F.col("old_query")
@@ -203,10 +203,10 @@ def escape_only_updates(state: State, result: DiffResult) -> DataFrame:
 
 
 def rename_candidates(result: DiffResult) -> DataFrame:
-    deletes = result.changes.filter(F.col("op") == "delete").select(
+    deletes = result.drift.filter(F.col("op") == "delete").select(
         "account_id", F.col("name").alias("old_name"), F.col("old_query").alias("query")
     )
-    creates = result.changes.filter(F.col("op") == "create").select(
+    creates = result.drift.filter(F.col("op") == "create").select(
         "account_id", F.col("name").alias("new_name"), F.col("new_query").alias("query")
     )
     return deletes.join(creates, ["account_id", "query"]).select("account_id", "old_name", "new_name", "query")
@@ -216,15 +216,15 @@ def fleet_summary(state: State, result: DiffResult) -> DataFrame:
     def counts(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("account_id").agg(F.count(F.lit(1)).alias(name))
 
-    withheld = result.errors.select("account_id").distinct().withColumn("withheld", F.lit(True))
-    changes = counts(result.changes, "changes")
+    compared = result.compared.withColumn("compared", F.lit(True))
+    changes = counts(result.drift, "changes")
     out = state.accounts
     for df in (
         counts(state.local_vars, "vars"),
         counts(state.local_searches, "local_searches"),
         counts(state.remote_searches, "remote_searches"),
         counts(state.feed_tags, "tags"),
-        withheld,
+        compared,
         changes,
     ):
         out = out.join(df, "account_id", "left")
@@ -232,7 +232,7 @@ def fleet_summary(state: State, result: DiffResult) -> DataFrame:
     return out.select(
         "account_id", "has_config",
         *[F.coalesce(c, zero).cast("bigint").alias(c) for c in ("vars", "local_searches", "remote_searches", "tags")],
-        (F.col("has_config") & F.coalesce("withheld", F.lit(False))).alias("withheld"),
+        (F.col("has_config") & F.col("compared").isNull()).alias("withheld"),
         F.when(F.col("has_config"), F.coalesce("changes", zero)).otherwise(zero).cast("bigint").alias("changes"),
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from driftwatch.plans import documents
-from driftwatch.plans.reconcile import configured_accounts, configured_vars, diff, sync
+from driftwatch.plans.reconcile import configured_accounts, configured_searches, configured_vars, diff, sync
 from driftwatch.sources.tables import State
 from driftwatch.sources.versioned import is_committed, write_version
 
@@ -52,6 +52,5 @@ def run_sync(state: State, out_root: str, run_id: str, previous_documents: DataF
 def run_export(state: State, out_dir: str) -> str:
     """Write the saved state of every configured account as TOML documents."""
     keys = configured_accounts(state.accounts)
-    searches = state.local_searches.join(keys, "account_id", "left_semi")
-    documents.write_documents(documents.state_documents(keys, configured_vars(state), searches), out_dir)
+    documents.write_documents(documents.state_documents(keys, configured_vars(state), configured_searches(state)), out_dir)
     return out_dir

@@ -39,7 +39,7 @@ QUANTILES = [0.5, 0.9, 0.99]
 
 def drift_size_quantiles(result: DiffResult) -> DataFrame:
     """Quantiles of per-account change counts (zero included) over compared accounts."""
-    counts = result.changes.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = result.drift.groupBy("account_id").agg(F.count(F.lit(1)).alias("n"))
     sizes = result.compared.join(counts, "account_id", "left").select(F.coalesce("n", F.lit(0)).alias("n"))
     stats = sizes.agg(
         F.percentile_approx("n", QUANTILES, 10_000).alias("qs"),

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.functions import replace_each, template_problem
-from driftwatch.operators.changes import apply_changes, diff_searches, latest_by_name, order_changes
-from driftwatch.operators.render import render_with
+from driftwatch.functions import render_template, replace_each, template_problem
+from driftwatch.operators.changes import apply_changes, compare_searches, latest_by_name, order_changes
 from driftwatch.operators.skew import HotKeys, hot_keys, name_splits, salted_join
 from driftwatch.operators.templatize import tag_id_pairs, templatize, value_pairs
 from driftwatch.operators.variables import distinct_vars, merge_vars, pull_vars, vars_map
@@ -50,6 +50,12 @@ def configured_vars(state: State, scope: Sequence[str] = ACCOUNT) -> DataFrame:
     return lv.join(configured_accounts(state.accounts, scope), list(scope), "left_semi")
 
 
+def configured_searches(state: State, scope: Sequence[str] = ACCOUNT, hot: HotKeys | None = None) -> DataFrame:
+    """Local searches of configured accounts only."""
+    configured = configured_accounts(state.accounts, scope)
+    return salted_join(state.local_searches, configured, list(scope), "left_semi", spread=["pos"], hot=hot)
+
+
 # --------------------------------------------------------------------------- pull
 
 
@@ -87,79 +93,89 @@ def templatize_tag_ids(state: State, scope: Sequence[str] = ACCOUNT) -> DataFram
 
 @dataclass(frozen=True)
 class DiffResult:
-    changes: DataFrame      # scope, seq, name, op, template, old_query, new_query
+    """The comparison of both sides. Only ``changes`` numbers the rows, so jobs that don't
+    need ``seq`` read ``drift``."""
+
+    names: DataFrame        # scope, name, op (null: equal), template, old_query, new_query
     errors: DataFrame       # scope, stage, pos, name, message
     compared: DataFrame     # scope: configured accounts that are not withheld
-    current: DataFrame      # scope, name, pos, rendered, template, copies, bad (latest per name)
-    desired: DataFrame      # same columns for the desired side
+    scope: tuple[str, ...]
+    hot: HotKeys
+
+    @property
+    def drift(self) -> DataFrame:
+        """The change set without ``seq``."""
+        return self.names.filter(F.col("op").isNotNull())
+
+    @cached_property
+    def changes(self) -> DataFrame:
+        """The change set: scope, seq, name, op, template, old_query, new_query."""
+        drift, splits = self.drift, None
+        if self.hot.rows:
+            # Cutting heavy accounts into ranges reads the change set several times.
+            drift = materialize(drift)
+            splits = name_splits(drift.select(*self.hot.keys, "name"), self.hot)
+        ordered = order_changes(drift, self.scope, splits)
+        return ordered.select(*self.scope, *[c for c in CHANGE_COLUMNS if c != "account_id"])
+
+
+def invalid_templates(searches: DataFrame, stage: str, scope: Sequence[str] = ACCOUNT) -> DataFrame:
+    """Searches that are no valid template: scope, stage, pos, name, message.
+
+    Works on stored text of either side. Turning tag ids into placeholders never makes a
+    text valid or invalid: it puts a whole placeholder behind ``tag_id:``, which no
+    placeholder can contain.
+    """
+    return searches.filter(F.contains("query", F.lit("{{"))).select(
+        *scope, F.lit(stage).alias("stage"), "pos", "name", template_problem(F.col("query")).alias("message")
+    ).filter(F.col("message").isNotNull())
 
 
-def _desired_rows(state: State, escape: bool, scope: Sequence[str], hot: HotKeys) -> DataFrame:
-    ctx = configured_accounts(state.accounts, scope).join(
-        vars_map(state.local_vars, scope), list(scope), "left"
-    )
+def desired_side(state: State, accounts: DataFrame, escape: bool, scope: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Local searches of ``accounts``, rendered with local variables; the last of each name."""
+    ctx = accounts.join(vars_map(state.local_vars, scope), list(scope), "left")
     rows = salted_join(state.local_searches.select(*scope, "pos", "name", "query"), ctx, list(scope), "inner", spread=["pos"], hot=hot)
-    return render_with(rows, escape=escape).drop("vars")
+    return _resolved(rows, escape, scope)
 
 
-def _current_rows(state: State, escape: bool, scope: Sequence[str], hot: HotKeys) -> DataFrame:
+def current_side(state: State, accounts: DataFrame, escape: bool, scope: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Remote searches of ``accounts`` after tag-id templating, rendered with the pulled tag
+    variables; the last of each name."""
     pv = pull_vars(state.feed_tags, scope)
-    ctx = (
-        configured_accounts(state.accounts, scope)
-        .join(tag_id_pairs(pv, scope), list(scope), "left")
-        .join(vars_map(pv.select(*scope, "var_name", "var_value"), scope), list(scope), "left")
-    )
+    ctx = accounts.join(tag_id_pairs(pv, scope), list(scope), "left").join(
+        vars_map(pv.select(*scope, "var_name", "var_value"), scope), list(scope), "left")
     rows = salted_join(state.remote_searches.select(*scope, "pos", "name", "query"), ctx, list(scope), "inner", spread=["pos"], hot=hot)
-    rows = rows.withColumn("query", replace_each(F.col("query"), F.col("tag_pairs"))).drop("tag_pairs")
-    return render_with(rows, escape=escape).drop("vars")
-
+    return _resolved(rows.withColumn("query", replace_each(F.col("query"), F.col("tag_pairs"))), escape, scope)
 
-def _latest(rows: DataFrame, scope: Sequence[str]) -> DataFrame:
-    bad = F.max(F.col("problem").isNotNull()).alias("bad")
-    keep = F.max_by(F.struct("pos", "rendered", F.col("query").alias("template")), F.col("pos"))
-    return (
-        rows.groupBy(*scope, "name")
-        .agg(keep.alias("w"), F.count(F.lit(1)).alias("copies"), bad)
-        .select(*scope, "name", "w.*", "copies", "bad")
-    )
 
-
-def _errors(rows: DataFrame, stage: str, scope: Sequence[str]) -> DataFrame:
-    return rows.filter(F.col("problem").isNotNull()).select(
-        *scope, F.lit(stage).alias("stage"), "pos", "name", F.col("problem").alias("message")
-    )
+def _resolved(rows: DataFrame, escape: bool, scope: Sequence[str]) -> DataFrame:
+    rendered = render_template(F.col("query"), F.col("vars"), escape)
+    texts = rows.select(*scope, "pos", "name", rendered.alias("rendered"), F.col("query").alias("template"))
+    return latest_by_name(texts, ["rendered", "template"], scope)
 
 
 def diff(state: State, escape: bool = True, scope: Sequence[str] = ACCOUNT, hot: HotKeys | None = None) -> DiffResult:
-    """The drift change set of every configured account.
+    """The drift of every configured account: its remote searches against its local ones.
 
-    Current side: remote searches after tag-id templating, rendered with the pulled
-    tag variables. Desired side: local searches rendered with local variables. Per
-    side and name the largest pos counts, but every row is validated first.
+    Every stored row is validated first, shadowed ones too; an account with an invalid one
+    is withheld before anything is rendered.
     """
     scope = list(scope)
     hot = job_hot_keys(state, scope) if hot is None else hot
-    desired_rows = _desired_rows(state, escape, scope, hot)
-    current_rows = _current_rows(state, escape, scope, hot)
-    errors = _errors(desired_rows, "desired", scope).unionByName(_errors(current_rows, "current", scope))
-
-    desired = _latest(desired_rows, scope)
-    current = _latest(current_rows, scope)
-    withheld = (
-        desired.filter("bad").select(*scope).unionByName(current.filter("bad").select(*scope)).distinct()
-    )
-    raw = diff_searches(current, desired, scope)
-    raw = salted_join(raw, withheld, scope, "left_anti", spread=["name"], hot=hot)
-    names = state.local_searches.select(*hot.keys, "name").unionByName(state.remote_searches.select(*hot.keys, "name"))
-    changes = order_changes(raw, scope, name_splits(names, hot)).select(*scope, *[c for c in CHANGE_COLUMNS if c != "account_id"])
-    compared = configured_accounts(state.accounts, scope).join(withheld, scope, "left_anti")
-    return DiffResult(changes=changes, errors=errors, compared=compared, current=current, desired=desired)
+    configured = configured_accounts(state.accounts, scope)
+    invalid = invalid_templates(state.local_searches, "desired", scope).unionByName(
+        invalid_templates(state.remote_searches, "current", scope))
+    compared = configured.join(invalid.select(*scope).distinct(), scope, "left_anti")
+    names = compare_searches(
+        current_side(state, compared, escape, scope, hot), desired_side(state, compared, escape, scope, hot), scope)
+    errors = salted_join(invalid, configured, scope, "left_semi", spread=["pos"], hot=hot)
+    return DiffResult(names=names, errors=errors, compared=compared, scope=tuple(scope), hot=hot)
 
 
 def diff_summary(result: DiffResult, accounts: DataFrame, scope: Sequence[str] = ACCOUNT) -> DataFrame:
     """Per configured account: creates, updates, deletes and whether it was withheld."""
     scope = list(scope)
-    counts = result.changes.groupBy(*scope).agg(
+    counts = result.drift.groupBy(*scope).agg(
         F.count(F.when(F.col("op") == "create", 1)).alias("creates"),
         F.count(F.when(F.col("op") == "update", 1)).alias("updates"),
         F.count(F.when(F.col("op") == "delete", 1)).alias("deletes"),
@@ -190,10 +206,11 @@ def sync(state: State, scope: Sequence[str] = ACCOUNT) -> SyncResult:
     are saved. An absent config counts as empty.
     """
     scope = list(scope)
+    hot = job_hot_keys(state, scope)
     keys = state.accounts.select(*scope).distinct()
     pulled = pull_vars(state.feed_tags, scope).select(*scope, "var_name", "var_value")
     merged = merge_vars(configured_vars(state, scope), pulled, scope).join(keys, scope, "left_semi")
-    searches = pull_searches(state, scope).join(keys, scope, "left_semi")
+    searches = salted_join(pull_searches(state, scope, hot=hot), keys, scope, "left_semi", spread=["pos"], hot=hot)
     accounts = keys.withColumn("has_config", F.lit(True))
     return SyncResult(accounts=accounts, local_vars=merged, local_searches=searches)
 
@@ -201,11 +218,9 @@ def sync(state: State, scope: Sequence[str] = ACCOUNT) -> SyncResult:
 def sync_losses(state: State, scope: Sequence[str] = ACCOUNT) -> DataFrame:
     """Local searches (latest per name) that sync would drop or rewrite."""
     scope = list(scope)
-    configured = configured_accounts(state.accounts, scope)
-    local = latest_by_name(
-        state.local_searches.join(configured, scope, "left_semi"), ["query"], scope
-    )
-    pulled = latest_by_name(pull_searches(state, scope), ["query"], scope).select(
+    hot = job_hot_keys(state, scope)
+    local = latest_by_name(configured_searches(state, scope, hot), ["query"], scope)
+    pulled = latest_by_name(pull_searches(state, scope, hot=hot), ["query"], scope).select(
         *scope, "name", F.col("query").alias("synced_query")
     )
     joined = local.join(pulled, [*scope, "name"], "left")
@@ -220,23 +235,30 @@ def sync_losses(state: State, scope: Sequence[str] = ACCOUNT) -> DataFrame:
 # --------------------------------------------------------------------------- push
 
 
-def push_result(result: DiffResult, scope: Sequence[str] = ACCOUNT) -> DataFrame:
+def push_result(result: DiffResult) -> DataFrame:
     """The observed searches of each compared account after applying its change set."""
-    scope = list(scope)
-    current = result.current.join(result.compared, scope, "left_semi").select(
-        *scope, "name", F.col("rendered").alias("query")
-    )
-    return apply_changes(current, result.changes, scope)
+    return apply_changes(result.names, result.scope)
+
 
+def push_requests(result: DiffResult, remote_searches: DataFrame, search_ids: DataFrame) -> DataFrame:
+    """The service calls that apply each change, in the order of ``seq`` and ``pos``.
 
-def push_requests(result: DiffResult, scope: Sequence[str] = ACCOUNT) -> DataFrame:
-    """The service calls that apply each change, in change order: create as POST of
-    the new search, update as PATCH of the named search, delete as DELETE."""
+    Create is a POST of the new search, update a PATCH of the search that counts for its
+    name, delete a DELETE of every search of that name (else an earlier one would show up).
+    The service addresses existing searches by ``search_id``; where that isn't known yet,
+    ``ready`` is false and the call has to wait for the next fetch.
+    """
+    scope = list(result.scope)
+    keys = [*scope, "name"]
+    last = F.max("pos").over(Window.partitionBy(*keys))
+    places = remote_searches.select(*keys, "pos").withColumn("_last", F.col("pos") == last)
+    ids = search_ids.groupBy(*scope, "pos").agg(F.max("search_id").alias("search_id"))
+    known = places.join(ids, [*scope, "pos"], "left")
+    calls = result.changes.join(known, keys, "left").filter((F.col("op") != "update") | F.col("_last"))
     method = F.when(F.col("op") == "create", "POST").when(F.col("op") == "update", "PATCH").otherwise("DELETE")
-    body = F.when(
-        F.col("op") != "delete", F.to_json(F.struct("name", F.col("new_query").alias("query")))
-    )
-    return result.changes.select(*scope, "seq", "op", method.alias("method"), "name", body.alias("body"))
+    body = F.when(F.col("op") != "delete", F.to_json(F.struct("name", F.col("new_query").alias("query"))))
+    ready = (F.col("op") == "create") | F.col("search_id").isNotNull()
+    return calls.select(*scope, "seq", "pos", "op", method.alias("method"), "search_id", "name", body.alias("body"), ready.alias("ready"))
 
 
 def residual_drift(state: State, result: DiffResult, escape: bool = True, scope: Sequence[str] = ACCOUNT) -> DiffResult:
@@ -247,12 +269,8 @@ def residual_drift(state: State, result: DiffResult, escape: bool = True, scope:
     points of render after templatize.
     """
     scope = list(scope)
-    pushed = materialize(push_result(result, scope).withColumn("pos", F.xxhash64("name")))
+    pushed = materialize(push_result(result).withColumn("pos", F.xxhash64("name")))
     compared = materialize(result.compared.withColumn("has_config", F.lit(True)))
     second = state.replace(remote_searches=pushed, accounts=compared)
     return diff(second, escape=escape, scope=scope)
 
-
-def template_problems(df: DataFrame, col: str = "query") -> DataFrame:
-    """Rows whose ``col`` is not a valid template, with the reason in ``problem``."""
-    return df.withColumn("problem", template_problem(F.col(col))).filter(F.col("problem").isNotNull())

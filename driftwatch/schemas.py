@@ -34,6 +34,12 @@ FEED_TAGS = T.StructType([
     T.StructField("name", T.StringType()),
 ])
 
+REMOTE_SEARCH_IDS = T.StructType([
+    T.StructField("account_id", T.LongType()),
+    T.StructField("pos", T.LongType()),
+    T.StructField("search_id", T.LongType()),
+])
+
 CONFIG_DOCS = T.StructType([
     T.StructField("doc_id", T.LongType()),
     T.StructField("account_id", T.LongType()),
@@ -58,6 +64,7 @@ TABLES = {
     "local_searches": SEARCHES,
     "remote_searches": SEARCHES,
     "feed_tags": FEED_TAGS,
+    "remote_search_ids": REMOTE_SEARCH_IDS,
     "config_docs": CONFIG_DOCS,
     "api_snapshots": API_SNAPSHOTS,
 }

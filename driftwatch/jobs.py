@@ -18,7 +18,7 @@ from driftwatch.operators.variables import pull_vars as _pull_vars
 from driftwatch.operators.variables import tag_var_names as _tag_var_names
 import datetime as dt
 
-from driftwatch.plans import audit, documents, fleet, history, landed, reconcile, timeline
+from driftwatch.plans import audit, documents, fleet, history, landed, origin, reconcile, timeline
 from driftwatch.session import materialize
 from driftwatch.sources import configs, snapshots
 from driftwatch.sources.tables import read_state, read_table
@@ -50,11 +50,8 @@ def pull_searches(spark: SparkSession, root: str) -> DataFrame:
 def pull_documents(spark: SparkSession, root: str) -> DataFrame:
     state = read_state(spark, root)
     pulled = reconcile.pull_searches(state)
-    pv = _pull_vars(state.feed_tags)
-    var_text = documents.var_lines(pv, ["account_id"], comment=F.col("tag_name"), order=F.col("tag_pos"))
     keys = pulled.select("account_id").unionByName(state.feed_tags.select("account_id")).distinct()
-    return documents.assemble(keys, var_text, documents.search_blocks(pulled, ["account_id"]), ["account_id"],
-                              vars_note="# generated from the service's tags\n")
+    return documents.starter_documents(keys, _pull_vars(state.feed_tags), pulled)
 
 
 def pull_unrenderable(spark: SparkSession, root: str) -> DataFrame:
@@ -292,6 +289,10 @@ def drift_from_landed(spark: SparkSession, root: str) -> DataFrame:
     return landed.drift_from_landed(read_state(spark, root), _landed(spark, root)).changes
 
 
+def drift_origin(spark: SparkSession, root: str) -> DataFrame:
+    return origin.drift_origin(read_state(spark, root), _landed(spark, root))
+
+
 def reconcile_errors(spark: SparkSession, root: str) -> DataFrame:
     return landed.reconcile_errors(read_state(spark, root), _landed(spark, root))
 

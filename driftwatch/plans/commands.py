@@ -1,19 +1,23 @@
 """The reconcile commands as runs that write their outputs.
 
-Every table output is a committed version named by ``run_id`` below ``out_root``
+Every output is a committed version named by ``run_id`` below ``out_root``
 (:mod:`driftwatch.sources.versioned`): the previous version stays readable, and a rerun
 of the same ``run_id`` after a stop overwrites its partial output with the same rows.
-Documents go to a new folder with one sub-folder per account.
+Run ids must ascend as text, for instance timestamps. Config documents are a table too,
+with one row (``account_id``, ``body``) for each account.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from driftwatch.plans import documents
+from driftwatch.plans.landed import Landed, fetched_accounts, missing_fetches, pull_from_landed, sync_from_landed
 from driftwatch.plans.reconcile import configured_accounts, configured_searches, configured_vars, diff, sync
+from driftwatch.sources import configs, snapshots
 from driftwatch.sources.tables import State
-from driftwatch.sources.versioned import is_committed, write_version
+from driftwatch.sources.versioned import committed_versions, write_version
 
 
 def run_diff(state: State, out_root: str, run_id: str, escape: bool = True) -> dict[str, str]:
@@ -25,32 +29,74 @@ def run_diff(state: State, out_root: str, run_id: str, escape: bool = True) -> d
     }
 
 
-def run_sync(state: State, out_root: str, run_id: str, previous_documents: DataFrame | None = None) -> dict[str, str]:
-    """Write the synced state as a new snapshot and one config document per account.
+def save_documents(docs: DataFrame, accounts: DataFrame, out_root: str, run_id: str) -> str:
+    """Write ``docs``, one for each of ``accounts``, as the documents' version ``run_id``.
+    All other accounts keep the document that they have in the version before."""
+    table = f"{out_root}/documents"
+    spark = docs.sparkSession
+    earlier = [version for version in committed_versions(spark, table) if version < run_id]
+    if earlier:
+        previous = spark.read.parquet(f"{table}/version={earlier[-1]}")
+        docs = docs.unionByName(previous.join(accounts, "account_id", "left_anti"))
+    return write_version(docs, table, run_id)
 
-    ``previous_documents`` (account_id, body) are carried over for accounts that are
-    not part of this run, so their last saved config is kept.
-    """
+
+def run_sync(state: State, out_root: str, run_id: str) -> dict[str, str]:
+    """Write the synced state as a new snapshot and one config document per account."""
     synced = sync(state)
-    paths = {
+    keys = synced.accounts.select("account_id")
+    docs = documents.state_documents(keys, synced.local_vars, synced.local_searches)
+    return {
         "accounts": write_version(synced.accounts, f"{out_root}/accounts", run_id),
         "local_vars": write_version(synced.local_vars, f"{out_root}/local_vars", run_id),
         "local_searches": write_version(synced.local_searches, f"{out_root}/local_searches", run_id),
+        "documents": save_documents(docs, keys, out_root, run_id),
     }
-    docs = documents.state_documents(synced.accounts.select("account_id"), synced.local_vars, synced.local_searches)
-    folder = f"{out_root}/documents/run={run_id}"
-    paths["documents"] = folder
-    marks = f"{out_root}/documents"
-    if not is_committed(docs.sparkSession, marks, run_id):
-        # An uncommitted folder of this run id is this run's own stopped attempt.
-        documents.write_documents(docs, folder, keep=previous_documents, replace_partial=True)
-        docs.sparkSession.createDataFrame([(run_id,)], "version string").coalesce(1).write.mode("overwrite").text(
-            f"{marks}/_commits/{run_id}")
+
+
+def run_sync_landed(state: State, landed: Landed, out_root: str, run_id: str) -> dict[str, str]:
+    """Sync the accounts whose latest responses have landed and save their documents.
+
+    Withheld accounts keep their previous documents; ``errors`` lists them with the endpoint
+    that has no valid response.
+    """
+    paths = _write_faults(state, landed, out_root, run_id)
+    paths["config"] = write_version(sync_from_landed(state, landed), f"{out_root}/config", run_id)
+    variables, searches = _stored_config(state, paths["config"], "synced")
+    keys = fetched_accounts(landed)
+    paths["documents"] = save_documents(documents.state_documents(keys, variables, searches), keys, out_root, run_id)
     return paths
 
 
+def run_pull_landed(state: State, landed: Landed, out_root: str, run_id: str) -> dict[str, str]:
+    """Write a starter document for every account whose latest responses have landed, and list
+    the others in ``errors``."""
+    paths = _write_faults(state, landed, out_root, run_id)
+    paths["config"] = write_version(pull_from_landed(state, landed), f"{out_root}/config", run_id)
+    variables, searches = _stored_config(state, paths["config"], "true")
+    docs = documents.starter_documents(fetched_accounts(landed), variables.withColumnRenamed("pos", "tag_pos"), searches)
+    paths["documents"] = write_version(docs, f"{out_root}/documents", run_id)
+    return paths
+
+
+def _write_faults(state: State, landed: Landed, out_root: str, run_id: str) -> dict[str, str]:
+    faults = {
+        "errors": missing_fetches(state, landed),
+        "config_quarantine": configs.config_errors(landed.uploads),
+        "fetch_quarantine": snapshots.snapshot_errors(landed.fetches),
+    }
+    return {name: write_version(rows, f"{out_root}/{name}", run_id) for name, rows in faults.items()}
+
+
+def _stored_config(state: State, path: str, condition: str) -> tuple[DataFrame, DataFrame]:
+    """Variables and searches of a written config table."""
+    rows = state.accounts.sparkSession.read.parquet(path).filter(condition)
+    variables = rows.filter("kind = 'var'").withColumnsRenamed({"name": "var_name", "value": "var_value"})
+    return variables, rows.filter("kind = 'search'").withColumn("query", F.col("value"))
+
+
 def run_export(state: State, out_dir: str) -> str:
-    """Write the saved state of every configured account as TOML documents."""
+    """Write the saved state of every configured account as TOML documents to a new folder."""
     keys = configured_accounts(state.accounts)
-    documents.write_documents(documents.state_documents(keys, configured_vars(state), configured_searches(state)), out_dir)
+    documents.state_documents(keys, configured_vars(state), configured_searches(state)).write.parquet(out_dir)
     return out_dir

@@ -75,15 +75,9 @@ def state_documents(keys: DataFrame, variables: DataFrame, searches: DataFrame,
     return assemble(keys, var_lines(variables, scope), search_blocks(searches, scope), scope)
 
 
-def write_documents(documents: DataFrame, out_dir: str, keep: DataFrame | None = None, replace_partial: bool = False) -> None:
-    """Write one document per account below ``out_dir/account_id=<id>/``.
-
-    ``keep`` holds earlier documents of accounts that could not be produced this time;
-    they are carried over unchanged. ``out_dir`` must be a new folder; only a caller
-    that knows the folder is its own unfinished output passes ``replace_partial``.
-    """
-    docs = documents.select("account_id", "body")
-    if keep is not None:
-        docs = docs.unionByName(keep.select("account_id", "body").join(docs.select("account_id"), "account_id", "left_anti"))
-    mode = "overwrite" if replace_partial else "errorifexists"
-    docs.repartition("account_id").write.mode(mode).partitionBy("account_id").text(out_dir)
+def starter_documents(keys: DataFrame, pulled_vars: DataFrame, searches: DataFrame) -> DataFrame:
+    """Documents of freshly pulled configs: tag variables in tag order, each with its tag's
+    name as a comment (``pulled_vars`` as :func:`driftwatch.operators.variables.pull_vars` gives them)."""
+    scope = ["account_id"]
+    var_text = var_lines(pulled_vars, scope, comment=F.col("tag_name"), order=F.col("tag_pos"))
+    return assemble(keys, var_text, search_blocks(searches, scope), scope, vars_note="# generated from the service's tags\n")

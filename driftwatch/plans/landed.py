@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.operators.skew import salted_join
+from driftwatch.operators.skew import HotKeys, salted_join
 from driftwatch.operators.variables import merge_vars, pull_vars
 from driftwatch.plans.reconcile import (
     DiffResult,
@@ -194,25 +194,30 @@ def missing_fetches(state: State, landed: Landed) -> DataFrame:
     return wanted.join(valid, ["account_id", "endpoint"], "left_anti")
 
 
-def fetched_state(state: State, landed: Landed) -> State:
+def fetched_state(state: State, landed: Landed, hot: HotKeys) -> State:
     """The refreshed saved state, with what the latest responses say of the fetched accounts."""
     fetched = fetched_accounts(landed)
+
+    def of_fetched(rows: DataFrame) -> DataFrame:
+        return salted_join(rows, fetched, ["account_id"], "left_semi", spread=["pos"], hot=hot).drop("fetch_id")
+
     return State(
         accounts=upsert_accounts(state.accounts, landed.uploads),
         local_vars=upsert_local_vars(state.local_vars, landed.uploads),
         local_searches=upsert_local_searches(state.local_searches, landed.uploads),
-        remote_searches=ingest_remote_searches(landed.fetches).join(fetched, "account_id", "left_semi").drop("fetch_id"),
-        feed_tags=ingest_remote_tags(landed.fetches).join(fetched, "account_id", "left_semi").drop("fetch_id"),
+        remote_searches=of_fetched(ingest_remote_searches(landed.fetches)),
+        feed_tags=of_fetched(ingest_remote_tags(landed.fetches)),
     )
 
 
 def pull_from_landed(state: State, landed: Landed) -> DataFrame:
     """Each fetched account's starter config, one row per variable and per search."""
-    fresh = fetched_state(state, landed)
+    hot = job_hot_keys(state)
+    fresh = fetched_state(state, landed, hot)
     variables = pull_vars(fresh.feed_tags).select(
         "account_id", F.lit("var").alias("kind"), F.col("tag_pos").alias("pos"),
         F.col("var_name").alias("name"), F.col("var_value").alias("value"), "tag_name")
-    searches = pull_searches(fresh).select(
+    searches = pull_searches(fresh, hot=hot).select(
         "account_id", F.lit("search").alias("kind"), "pos", "name",
         F.col("query").alias("value"), F.lit(None).cast("string").alias("tag_name"))
     return variables.unionByName(searches)
@@ -224,18 +229,18 @@ def sync_from_landed(state: State, landed: Landed) -> DataFrame:
     Accounts without a valid response of both endpoints are withheld: they keep what they
     have saved (``synced`` is false), so a failed fetch never empties a config.
     """
-    fresh = fetched_state(state, landed)
-    fetched = fetched_accounts(landed)
-    withheld = configured_accounts(fresh.accounts).join(fetched, "account_id", "left_anti")
-    merged = merge_vars(configured_vars(fresh), pull_vars(fresh.feed_tags)).join(fetched, "account_id", "left_semi")
-    kept = fresh.local_vars.join(withheld, "account_id", "left_semi")
-    variables = merged.withColumn("synced", F.lit(True)).unionByName(
-        kept.select("account_id", "var_name", "var_value").withColumn("synced", F.lit(False)))
+    hot = job_hot_keys(state)
+    fresh = fetched_state(state, landed, hot)
+    fetched = fetched_accounts(landed).withColumn("_fetched", F.lit(True))
+    synced = F.col("_fetched").isNotNull().alias("synced")
+    # Tags are those of fetched accounts only, so merging leaves the others' variables alone.
+    merged = merge_vars(configured_vars(fresh), pull_vars(fresh.feed_tags)).join(fetched, "account_id", "left")
     place = F.row_number().over(Window.partitionBy("account_id").orderBy("var_name")) - 1
-    var_rows = variables.select(
+    var_rows = merged.select(
         "account_id", F.lit("var").alias("kind"), place.cast("bigint").alias("pos"),
-        F.col("var_name").alias("name"), F.col("var_value").alias("value"), "synced")
-    searches = pull_searches(fresh).withColumn("synced", F.lit(True)).unionByName(
-        fresh.local_searches.join(withheld, "account_id", "left_semi").withColumn("synced", F.lit(False)))
+        F.col("var_name").alias("name"), F.col("var_value").alias("value"), synced)
+    withheld = configured_accounts(fresh.accounts).join(fetched, "account_id", "left_anti")
+    kept = salted_join(fresh.local_searches, withheld, ["account_id"], "left_semi", spread=["pos"], hot=hot)
+    searches = pull_searches(fresh, hot=hot).withColumn("synced", F.lit(True)).unionByName(kept.withColumn("synced", F.lit(False)))
     return var_rows.unionByName(searches.select(
         "account_id", F.lit("search").alias("kind"), "pos", "name", F.col("query").alias("value"), "synced"))

@@ -63,7 +63,7 @@ def fetch_health(spark: SparkSession, root: str, out_root: str) -> DataFrame:
         if version in done:
             return
         fetches = snapshots.classify_fetches(batch).withColumn(
-            "window_start", F.date_trunc("hour", F.col("fetched_at"))
+            "window_start", F.timestamp_seconds(F.floor(F.unix_seconds("fetched_at") / 3600) * 3600)
         )
         on_time = fetches.filter(F.col("landed_at") <= F.col("window_start") + F.expr(WINDOW) + F.expr(LATENESS))
         if done:

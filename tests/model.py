@@ -19,6 +19,14 @@ def load(root: str, name: str) -> list[dict]:
     return pq.read_table(f"{root}/{name}.parquet").to_pylist()
 
 
+def first_landings(rows, key):
+    """Each upload or fetch once: the first landing of its id."""
+    first = {}
+    for r in sorted(rows, key=lambda r: (r["landed_at"], r["body"] is None, r["body"] or "")):
+        first.setdefault(r[key], r)
+    return first
+
+
 def tag_var_name(name: str) -> str:
     out = "".join(c.lower() if (c.isascii() and c.isalnum()) else "_" for c in name)
     if out.endswith("_"):

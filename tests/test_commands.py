@@ -1,14 +1,14 @@
 """Runs that write outputs: versions, reruns and documents on disk."""
 
-import glob
+import datetime as dt
 import os
 import tomllib
 
 from pyspark.sql import functions as F
 
-from driftwatch import jobs
-from driftwatch.plans import commands, landed
-from driftwatch.sources.tables import read_state, read_table
+from driftwatch import jobs, schemas
+from driftwatch.plans import commands, landed, reconcile
+from driftwatch.sources.tables import State, read_state, read_table
 from driftwatch.sources.versioned import committed_versions, read_latest
 
 
@@ -28,18 +28,62 @@ def test_run_diff_versions_and_rerun(spark, scratch_dir):
     assert _rows(read_latest(spark, f"{scratch_dir}/changes")) == _rows(jobs.diff_changes(spark, _root()))
 
 
-def test_run_sync_writes_documents_per_account(spark, scratch_dir):
+def test_run_sync_writes_documents_and_keeps_those_of_other_accounts(spark, scratch_dir):
     state = read_state(spark, _root())
     # A made-up earlier document of an account that is not in the manifest.
     previous = spark.createDataFrame([(1, '[vars]\nx = "1"\n')], "account_id bigint, body string")
-    paths = commands.run_sync(state, scratch_dir, "0001", previous_documents=previous)
-    folders = glob.glob(f"{paths['documents']}/account_id=*")
-    assert len(folders) == state.accounts.count() + 1
-    kept = "".join(open(f).read() for f in glob.glob(f"{paths['documents']}/account_id=1/*.txt"))
-    assert tomllib.loads(kept) == {"vars": {"x": "1"}}
+    commands.save_documents(previous, previous.select("account_id"), scratch_dir, "0000")
+    for _ in range(2):
+        commands.run_sync(state, scratch_dir, "0001")
+    docs = {r.account_id: r.body for r in read_latest(spark, f"{scratch_dir}/documents").collect()}
+    assert len(docs) == state.accounts.count() + 1
+    assert tomllib.loads(docs[1]) == {"vars": {"x": "1"}}
     assert read_latest(spark, f"{scratch_dir}/accounts").filter(~F.col("has_config")).count() == 0
 
 
+def test_failed_fetches_leave_documents_alone(spark, scratch_dir):
+    """Made-up accounts: 1 has both responses, the tags of 2 failed."""
+    now = dt.datetime(2026, 1, 1)
+    make = lambda name, rows: spark.createDataFrame(rows, schemas.TABLES[name])
+    state = State(
+        accounts=make("accounts", [(1, True), (2, True)]), local_vars=make("local_vars", [(1, "own", "zz"), (2, "kept", "v")]),
+        local_searches=make("local_searches", [(2, 5, "mine", "{{ kept }}")]),
+        remote_searches=make("remote_searches", []), feed_tags=make("feed_tags", []))
+    found = '[{"name":"n","query":"tag_id:4 zz"}]'
+    parsed = landed.Landed.parse(make("config_docs", []), make("api_snapshots", [
+        (1, 1, "saved_searches", now, now, 200, found), (2, 1, "tags", now, now, 200, '[{"id":4,"name":"Go"}]'),
+        (3, 2, "saved_searches", now, now, 200, found), (4, 2, "tags", now, now, 500, None)]))
+    before = spark.createDataFrame([(1, "old"), (2, "untouched")], "account_id bigint, body string")
+    commands.save_documents(before, before.select("account_id"), f"{scratch_dir}/sync", "1")
+    commands.run_sync_landed(state, parsed, f"{scratch_dir}/sync", "2")
+    docs = {r.account_id: r.body for r in read_latest(spark, f"{scratch_dir}/sync/documents").collect()}
+    searches = [{"name": "n", "query": "tag_id:{{ go_tag_id }} {{ own }}"}]
+    assert tomllib.loads(docs[1]) == {"vars": {"own": "zz", "go_tag_id": "4"}, "searches": searches}
+    assert docs[2] == "untouched"
+    assert _rows(read_latest(spark, f"{scratch_dir}/sync/errors")) == [(2, "tags")]
+
+    commands.run_pull_landed(state, parsed, f"{scratch_dir}/pull", "1")
+    (doc,) = read_latest(spark, f"{scratch_dir}/pull/documents").collect()
+    assert doc.account_id == 1 and "# Go" in doc.body
+    assert tomllib.loads(doc.body) == {"vars": {"go_tag_id": "4"}, "searches": searches}
+
+
+def test_push_requests_address_searches_by_id(spark):
+    """Made-up account: a changes, b is new, both copies of c go and one of them has no id yet."""
+    make = lambda name, rows: spark.createDataFrame(rows, schemas.TABLES[name])
+    state = State(
+        accounts=make("accounts", [(1, True)]), local_vars=make("local_vars", []), feed_tags=make("feed_tags", []),
+        local_searches=make("local_searches", [(1, 0, "a", "new"), (1, 1, "b", 'say "b"')]),
+        remote_searches=make("remote_searches", [(1, 0, "a", "x"), (1, 1, "a", "y"), (1, 2, "c", "1"), (1, 3, "c", "2")]))
+    ids = make("remote_search_ids", [(1, 0, 70), (1, 1, 71), (1, 2, 72)])
+    requests = reconcile.push_requests(reconcile.diff(state), state.remote_searches, ids)
+    assert sorted(map(tuple, requests.collect()), key=lambda r: (r[1], r[2] or 0)) == [
+        (1, 1, 1, "update", "PATCH", 71, "a", '{"name":"a","query":"new"}', True),
+        (1, 2, None, "create", "POST", None, "b", '{"name":"b","query":"say \\"b\\""}', True),
+        (1, 3, 2, "delete", "DELETE", 72, "c", None, True),
+        (1, 3, 3, "delete", "DELETE", None, "c", None, False)]
+
+
 def test_run_reconcile_outputs(spark, scratch_dir):
     root = _root()
     state = read_state(spark, root)

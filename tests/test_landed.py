@@ -13,7 +13,7 @@ from driftwatch.plans import landed
 from driftwatch.sources import configs, snapshots
 from driftwatch.sources.tables import State
 from driftwatch import jobs
-from tests.model import load
+from tests.model import first_landings, load
 
 MAX_ID = 18446744073709551615
 
@@ -22,13 +22,6 @@ def _root(name):
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
-def _first_landings(rows, key):
-    first = {}
-    for r in sorted(rows, key=lambda r: (r["landed_at"], r["body"] is None, r["body"] or "")):
-        first.setdefault(r[key], r)
-    return first
-
-
 def _fetch_check(r):
     """(reason or None, items) by the stated rules, with the standard JSON parser."""
     if r["status"] != 200:
@@ -61,7 +54,7 @@ def _fetch_check(r):
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_snapshot_errors_and_latest_fetches(spark, data):
     root = _root(data)
-    fetches = _first_landings(load(root, "api_snapshots"), "fetch_id")
+    fetches = first_landings(load(root, "api_snapshots"), "fetch_id")
     checks = {f: _fetch_check(r) for f, r in fetches.items()}
     expected_errors = sorted((f, v[0]) for f, v in checks.items() if v[0])
     got_errors = sorted((r.fetch_id, r.reason) for r in jobs.ingest_snapshot_errors(spark, root).collect())
@@ -107,7 +100,7 @@ def _upload_check(body):
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_config_errors_and_latest_uploads(spark, data):
     root = _root(data)
-    uploads = _first_landings(load(root, "config_docs"), "doc_id")
+    uploads = first_landings(load(root, "config_docs"), "doc_id")
     checks = {d: _upload_check(r["body"]) for d, r in uploads.items()}
     expected_errors = sorted((d, v[0]) for d, v in checks.items() if v[0])
     assert sorted((r.doc_id, r.reason) for r in jobs.ingest_config_errors(spark, root).collect()) == expected_errors

@@ -29,3 +29,14 @@ def test_timeline_matches_daily_recomputation(spark, data):
         assert (row.accounts_compared, row.accounts_drifting, row.creates, row.updates, row.deletes) == (
             compared, drifting, by_op.get("create", 0), by_op.get("update", 0), by_op.get("delete", 0)
         ), day
+
+
+def test_days_are_those_of_utc_in_any_session(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    expected = jobs.drift_timeline(spark, root).collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
+    try:
+        assert jobs.drift_timeline(spark, root).collect() == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

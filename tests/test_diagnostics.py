@@ -6,8 +6,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from driftwatch import jobs
-from tests.model import PH, Model, key, load, problem, render, tag_var_name, templatize
-from tests.test_landed import _fetch_check, _first_landings, _upload_check
+from tests.model import Model, PH, first_landings, key, load, problem, render, tag_var_name, templatize
+from tests.test_landed import _fetch_check, _upload_check
 
 SETS = ["sf0.001", "odd"]
 STATE = ["accounts", "local_vars", "local_searches", "remote_searches", "feed_tags"]
@@ -214,7 +214,7 @@ def test_nested_expansion(spark, case):
 
 def test_histories(spark, case):
     root, t, m = case
-    fetches = _first_landings(load(root, "api_snapshots"), "fetch_id")
+    fetches = first_landings(load(root, "api_snapshots"), "fetch_id")
     checks = {f: _fetch_check(r) for f, r in fetches.items()}
     by_acc = defaultdict(list)
     for f, r in fetches.items():
@@ -236,7 +236,7 @@ def test_histories(spark, case):
     cols = ["fetch_id", "prev_fetch_id", "name", "op", "old_query", "new_query"]
     assert _got(jobs.remote_change_history(spark, root), cols) == sorted(expected)
 
-    uploads = _first_landings(load(root, "config_docs"), "doc_id")
+    uploads = first_landings(load(root, "config_docs"), "doc_id")
     docs = defaultdict(list)
     for d, r in uploads.items():
         check = _upload_check(r["body"])
@@ -264,7 +264,7 @@ def test_histories(spark, case):
 
 def test_out_of_order(spark, case):
     root, t, m = case
-    first = list(_first_landings(load(root, "api_snapshots"), "fetch_id").values())
+    first = list(first_landings(load(root, "api_snapshots"), "fetch_id").values())
     expected = []
     for f in first:
         newer = sum(1 for g in first if g["account_id"] == f["account_id"] and g["endpoint"] == f["endpoint"]

@@ -166,4 +166,5 @@ def identify(text: Column | str, profiles: Profiles, size: int = PROFILE) -> Col
                     langs, scores = [UNKNOWN] * len(known), np.zeros(len(known))
                 yield pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores)], ["lang", "score"])
 
-    return nearest(text)
+    # Catalyst copies a deterministic function into every filter on its result and runs it there again.
+    return nearest.asNondeterministic()(text)

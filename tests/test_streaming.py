@@ -93,3 +93,35 @@ def test_landing_engine_over_batches_with_a_stop(spark, scratch_dir, monkeypatch
     got = engine.result("remote_searches").filter(F.col("fetch_id").isNotNull()).select(
         "account_id", "fetch_id", "pos", "name", "query")
     assert _rows(got) == _rows(jobs.ingest_remote_searches(spark, root))
+
+
+def test_batch_writes_only_the_accounts_it_refreshes(spark, scratch_dir):
+    """A second batch with one account's new response adds that account's rows and no others."""
+    from driftwatch.sources.tables import read_state
+    from driftwatch.streaming.landing import LandingEngine
+
+    root = _root("sf0.001")
+    state = read_state(spark, root)
+    initial = {name: getattr(state, name) for name in ("accounts", "local_vars", "local_searches", "remote_searches", "feed_tags")}
+    engine = LandingEngine(spark, os.path.join(scratch_dir, "engine"), initial=initial, track_drift=True)
+    landings = read_table(spark, root, "api_snapshots")
+    engine.process(None, landings, 0)
+    before = {name: _rows(engine.result(name)) for name in ("remote_searches", "feed_tags", "changes")}
+    account = engine.result("changes").agg(F.min("account_id")).first()[0]
+
+    # A made-up response, newer than all others.
+    body = '[{"name": "only one", "query": "made up"}]'
+    response = spark.createDataFrame(
+        [(10**12, account, "saved_searches", 200, body)], "fetch_id bigint, account_id bigint, endpoint string, status int, body string"
+    ).withColumns({"fetched_at": F.lit("2027-01-01").cast("timestamp"), "landed_at": F.lit("2027-01-01").cast("timestamp")})
+    engine.process(None, response.select(*landings.columns), 1)
+
+    for name in ("remote_searches", "feed_tags", "changes", "marks"):
+        written = spark.read.parquet(f"{engine.table_root(name)}/version={1:012d}")
+        assert {row.account_id for row in written.select("account_id").collect()} <= {account}, name
+    after = {name: _rows(engine.result(name)) for name in before}
+    assert after["feed_tags"] == before["feed_tags"]
+    for name in ("remote_searches", "changes"):
+        assert [row for row in after[name] if account not in row] == [row for row in before[name] if account not in row]
+    assert [row.name for row in engine.result("remote_searches").filter(F.col("account_id") == account).collect()] == ["only one"]
+    assert any(account in row and "only one" in row for row in after["changes"])

@@ -1,7 +1,7 @@
 -- Fetches first landed after a newer fetch (larger fetched_at) of the same account and endpoint had landed.
 WITH first_landing AS (
     SELECT fetch_id, account_id, endpoint, fetched_at, landed_at
-    FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY landed_at) AS rn FROM api_snapshots)
+    FROM (SELECT *, row_number() OVER (PARTITION BY fetch_id ORDER BY landed_at, account_id, endpoint, fetched_at) AS rn FROM api_snapshots)
     WHERE rn = 1
 )
 SELECT f.fetch_id, f.account_id, f.endpoint, f.fetched_at, f.landed_at, count(*) AS newer_count

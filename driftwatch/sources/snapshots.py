@@ -21,9 +21,12 @@ MAX_TAG_ID = 18446744073709551615
 
 
 def landing_order(df: DataFrame):
-    """Order of landings of one id: earliest first; landings at the same instant prefer
-    one with a body, then the smallest body, so the choice never depends on file order."""
-    return F.struct(F.col("landed_at"), F.col("body").isNull(), F.col("body"))
+    """Order of landings of one id: earliest first; landings at the same instant go by their
+    short columns in the order of their names, then prefer one with a body, then the smallest
+    body. So the choice never depends on file order, nor on whether bodies are read."""
+    short = sorted(set(df.columns) - {"landed_at", "body"})
+    body = [F.col("body").isNull(), F.col("body")] if "body" in df.columns else []
+    return F.struct("landed_at", *short, *body)
 
 
 def first_landings(snapshots: DataFrame) -> DataFrame:

@@ -40,3 +40,12 @@ def test_days_are_those_of_utc_in_any_session(spark):
         assert jobs.drift_timeline(spark, root).collect() == expected
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_only_changed_landings_count(spark):
+    from driftwatch.plans.timeline import _changed
+
+    rows = [(1, 1, 10, "a"), (1, 2, 20, "a"), (1, 3, 30, "b"), (1, 4, 30, "a"), (2, 5, 15, "a"), (2, 6, 16, None), (2, 7, 17, None)]
+    landings = spark.createDataFrame(rows, "account_id int, id int, at int, item string")
+    changed = _changed(landings, "at", "id", F.struct("item"))
+    assert sorted(row.id for row in changed.collect()) == [1, 3, 4, 5, 6]

@@ -4,7 +4,9 @@
    tokens chosen for the node they are in; sets that share a path meet in its node.
 2. Nodes with few sets are compared exhaustively by sketch, larger ones branch again. Sets
    that look alike, with room for the sketches' error, form clusters.
-3. Full sets are compared within clusters only; links at or above the similarity remain.
+3. Full sets are compared within clusters only; links at or above the similarity remain. In
+   large clusters, sets outside the main component are compared with those they share one of
+   their rarest shingles with.
 
 What may be missed is a pair that meets in no tree: at a similarity of 0.8 some 1 in 10,000.
 A component is then still found through any other of its links.
@@ -34,6 +36,11 @@ SECOND_BRANCH = 0.25
 GROUP = 1000
 LEADERS = 200
 DEEPEST = 10
+#: Of the smallest large cluster, so many sets tell which shingles are common.
+SAMPLED = 20
+COMMON = 2_000_000
+#: Bands of set sizes for each factor of e: some 5 % wide.
+SIZE_BANDS = 20
 #: Links below the similarity by so many standard errors of a sketch still count as alike.
 ERRORS = 4
 #: Tables of up to so many rows of two numbers (some 5 MB) are broadcast.
@@ -284,6 +291,86 @@ def exact_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
     return dealt.mapInArrow(build, "a long, b long")
 
 
+def _common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several of a sample of ``texts`` have, in order, and how many have them."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, offsets in flat_slices(batch.column(0)):
+                shingles, bounds = shingle_sets(data, offsets, words)
+                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.unique(shingles[a:b]).view(np.int64))], ["shingle"])
+
+    sampled = texts.where(F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(max(1, GROUP // SAMPLED))) == 0)
+    counts = sampled.select("text").mapInArrow(explode, "shingle long").groupBy("shingle").agg(F.count("*").alias("n"))
+    table = counts.where("n > 1").orderBy(F.desc("n"), "shingle").limit(COMMON).toArrow()
+    shingles, n = (table.column(i).to_numpy() for i in range(2))
+    order = np.argsort(shingles)
+    return shingles[order], n[order]
+
+
+def pairs_to_compare(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``id`` and ``part`` of the sets that may be similar to a loose one of another component.
+
+    ``texts`` has ``id``, ``cluster``, ``component``, ``loose`` and ``text``. All sets order their
+    shingles alike, rare ones first. Two sets have at most as many shingles in common as either
+    has from their first common one on, which limits the size of the other (``room``). So no
+    similar pair is missed, and sets that share a frequent passage only don't meet.
+    """
+    common, seen = _common_shingles(texts, words)
+    shared = texts.sparkSession.sparkContext.broadcast((common, seen))
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, seen = shared.value
+        for batch in batches:
+            done = 0
+            for data, offsets in flat_slices(batch.column(3)):
+                shingles, bounds = shingle_sets(data, offsets, words)
+                rows, found = [], []
+                for row, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+                    own = np.unique(shingles[a:b]).view(np.int64)
+                    times = np.zeros(len(own), np.int64)
+                    if len(common):
+                        at = np.minimum(np.searchsorted(common, own), len(common) - 1)
+                        times = np.where(common[at] == own, seen[at], 0)
+                    room = (100 + percent) * np.arange(len(own), 0, -1) // percent - len(own)
+                    room = room[room * 100 >= percent * len(own)]
+                    order = np.lexsort((own, times))[: len(room)]
+                    rows.append(np.full(len(room), done + row))
+                    found.append((own[order], times[order] > 0, np.full(len(room), len(own)), room))
+                done += len(offsets) - 1
+                if not rows:
+                    continue
+                taken = pa.array(np.concatenate(rows))
+                columns = [batch.column(i).take(taken) for i in range(3)] + [pa.array(np.concatenate(part)) for part in zip(*found)]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "cluster", "component", "shingle", "common", "n", "room"])
+
+    def keys(of: DataFrame) -> DataFrame:
+        schema = "id long, cluster long, component long, shingle long, common boolean, n long, room long"
+        found = of.select("id", "cluster", "component", "text").mapInArrow(first_shingles, schema)
+        return found.select("id", "component", F.xxhash64("cluster", "shingle").alias("key"), "common", "n", "room")
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(size) * SIZE_BANDS)
+
+    loose = materialize(keys(texts.where("loose")))
+    # Only sets of fitting sizes meet at a common shingle, which very many may have.
+    least = F.greatest(F.ceil(F.col("n") * percent / 100), F.lit(1))
+    bands = F.when(F.col("common"), F.sequence(band(least), band(F.col("room")))).otherwise(F.array(F.lit(0).cast("long")))
+    asking = loose.select("key", F.explode(bands).alias("band"), F.col("id").alias("a"), F.col("component").alias("of"), F.col("n").alias("size"), F.col("room").alias("most"))
+    asking = small(materialize(asking))
+    fits = (F.col("n") <= F.col("most")) & (F.col("size") <= F.col("room")) & (F.col("component") != F.col("of"))
+    pairs = None
+    for others, once in ((loose, F.col("a") < F.col("id")), (keys(texts.where("not loose")), F.lit(True))):
+        own_band = F.when(F.col("common"), band(F.col("n"))).otherwise(F.lit(0).cast("long"))
+        met = others.withColumn("band", own_band).join(asking, ["key", "band"]).where(fits & once).select("a", F.col("id").alias("b"))
+        pairs = met if pairs is None else pairs.unionByName(met)
+    pairs = materialize(pairs.distinct())
+    counts = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP).alias("blocks"))
+    parts = pairs.join(counts, "a").withColumn("part", F.xxhash64("a", F.pmod(F.xxhash64("b"), F.col("blocks"))))
+    return materialize(parts.select(F.col("b").alias("id"), "part").unionByName(parts.select(F.col("a").alias("id"), "part").distinct()))
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -316,18 +403,16 @@ def near_duplicates(
 
     split = members.where(large)
     if not split.isEmpty():
-        # In a large cluster, what isn't in its main component yet meets every block.
+        # In a large cluster, what isn't in its main component yet may be like any other set.
         placed = split.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
         counted = placed.groupBy("cluster", "component").agg(F.count("*").alias("n"))
-        main = counted.groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-        blocks = F.ceil(F.col("size") / GROUP)
-        everywhere = F.sequence(F.lit(0).cast("long"), blocks - 1)
-        own = F.array(F.pmod(F.xxhash64("id", "cluster"), blocks))
-        dealt = F.when(F.col("component") == F.col("main"), own).otherwise(everywhere)
-        again = placed.join(main, "cluster").withColumn("block", F.explode(dealt))
-        again = materialize(again.select("id", F.xxhash64("cluster", "block").alias("part")))
-        more = exact_links(rows.join(small(again), "id"), words, percent)
-        groups = connected_components(links.unionByName(more))
+        main = counted.groupBy("cluster").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("components"))
+        placed = placed.join(main.where("components > 1"), "cluster")
+        placed = materialize(placed.select("id", "cluster", "component", (F.col("component") != F.col("main")).alias("loose")))
+        if not placed.isEmpty():
+            meeting = pairs_to_compare(rows.join(small(placed), "id"), words, percent)
+            more = exact_links(rows.join(small(meeting), "id"), words, percent)
+            groups = connected_components(links.unionByName(more))
 
     named = first.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
     named = named.select("set_key", F.coalesce("component", "first_id").alias("component"))

@@ -79,6 +79,25 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, group):
     assert all(row.kept == (row.id == row.component) for row in rows)
 
 
+def test_pages_of_one_template_meet_few_others(spark, monkeypatch):
+    """Pages that share a template, but few of them 80 %, are no pairs to compare."""
+    monkeypatch.setattr(near_dup, "GROUP", 20)
+    monkeypatch.setattr(near_dup, "LEADERS", 4)
+    compared = []
+    exact_links = near_dup.exact_links
+
+    def counting(texts, *rest):
+        compared.append(texts.count())
+        return exact_links(texts, *rest)
+
+    monkeypatch.setattr(near_dup, "exact_links", counting)
+    template = " ".join(f"t{i}" for i in range(150))
+    texts = {i: f"{template} " + " ".join(f"p{i // 2 if i < 40 else i}-{j}" for j in range(22 + i % 9 // 2 * 2)) for i in range(400)}
+    rows = near_dup.near_duplicates(frame(spark, list(texts.items()), "doc_id long, text string"), words=2).collect()
+    assert {row.id: (row.n_shingles, row.component) for row in rows} == plain_components(texts, 2)
+    assert len(compared) == 2 and compared[1] < 2 * len(texts)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_dup.near_duplicates(frame(spark, [(1, "a")], "doc_id long, text string").where("false")).count() == 0
 

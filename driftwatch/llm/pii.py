@@ -51,6 +51,8 @@ CONTEXT_CHARS = 32
 LABELERS = ("form", "gazetteer", "context")
 SHAPES = ("long", "parted")
 EM_ROUNDS = 50
+#: Spans against which the labelers' assumed reliability (five votes a side) is weighed.
+PRIOR_SPANS = 100
 FIT_ROUNDS = 300
 ACCEPT = 0.9
 
@@ -138,7 +140,7 @@ def with_votes(spans: DataFrame) -> DataFrame:
         "*",
         form.alias("form"),
         listed.cast("int").alias("gazetteer"),
-        F.when(announced, 1).otherwise(F.lit(None)).cast("int").alias("context"),
+        announced.cast("int").alias("context"),
         (F.length(value) > 16).cast("int").alias("long"),
         value.rlike("[ ().-]").cast("int").alias("parted"),
     )
@@ -148,14 +150,16 @@ def estimate_labelers(patterns: Iterable[dict]) -> list[float]:
     """Posterior of each vote pattern, by expectation-maximisation over labelers that err alone.
 
     A pattern has the votes and ``n``, its number of spans. It starts from the share of votes
-    for, and each labeler is thought a little better than chance before anything is seen.
+    for, and each labeler is thought a little better than chance before anything is seen. That
+    weighs as much in any corpus: spans count by their share, as if there were ``PRIOR_SPANS``.
     """
     patterns = list(patterns)
+    scale = PRIOR_SPANS / (sum(p["n"] for p in patterns) or 1)
+    patterns = [{**p, "n": p["n"] * scale} for p in patterns]
     votes = [[p[name] for name in LABELERS] for p in patterns]
     posterior = [(1 + 2 * sum(v or 0 for v in row)) / (2 + 2 * sum(v is not None for v in row)) for row in votes]
     for _ in range(EM_ROUNDS):
-        total = sum(p["n"] for p in patterns)
-        share = (sum(p["n"] * q for p, q in zip(patterns, posterior)) + 1) / (total + 2)
+        share = (sum(p["n"] * q for p, q in zip(patterns, posterior)) + 1) / (PRIOR_SPANS + 2)
         odds = [math.log(share / (1 - share))] * len(patterns)
         for i in range(len(LABELERS)):
             for_true = [4.0, 1.0]  # votes for and against a true span, then a false one

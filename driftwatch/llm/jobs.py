@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from driftwatch.llm import byte_bpe, exact_dedup, language_id, line_quality, metric_search, mixing, near_dup, pii, token_store
+from driftwatch.llm import alignment, byte_bpe, exact_dedup, language_id, line_quality, metric_search, mixing, near_dup, packing, pii, token_store
 from driftwatch.llm.ship import ship_package, small_batches
 from driftwatch.session import materialize, new_run_dir
 
@@ -119,3 +119,19 @@ def mix_documents(spark: SparkSession, root: str) -> DataFrame:
     plan = mixing.mix_plan(sizes)
     mixed = mixing.copies(sizes, plan, id_col="doc_id", source_col="source")
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def align_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """How the ids of a byte-level and of a piece vocabulary correspond in every document."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    aligned = alignment.align_documents(docs, byte_bpe.read_ranks(), alignment.read_model())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    counts = [name for name in alignment.RESULTS if name != "groups"]
+    return aligned.select("doc_id", *counts, digest.alias("groups_sha256"))
+
+
+def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Where every piece of every document lies in training sequences of 2048 tokens."""
+    packed = packing.pack_documents(table(spark, root, "documents"), token_store.read_tokenizer())
+    return packed.select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -72,10 +72,12 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class PieceCache:
-    """Ids of the distinct pieces met so far, by the 64-bit hash of their bytes."""
+    """Ids of the distinct pieces met so far, by the 64-bit hash of their bytes.
 
-    def __init__(self, encode: SpanEncoder):
-        self.encode = encode
+    ``split`` finds where pieces start, given the bytes of texts and their offsets."""
+
+    def __init__(self, encode: SpanEncoder, split: Callable[[np.ndarray, np.ndarray], np.ndarray] = piece_starts):
+        self.encode, self.split = encode, split
         self._forget()
 
     def _forget(self) -> None:
@@ -85,7 +87,7 @@ class PieceCache:
 
     def encode_texts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of all texts, and the offsets of each text in them."""
-        starts = piece_starts(data, offsets)
+        starts = self.split(data, offsets)
         if not len(starts):
             return np.zeros(0, np.int32), np.zeros(len(offsets), np.int64)
         ends = np.append(starts[1:], len(data))

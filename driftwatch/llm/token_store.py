@@ -43,7 +43,7 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 @lru_cache(maxsize=2)
-def _encoder(definition: str) -> tuple[PieceCache, int]:
+def piece_encoder(definition: str) -> tuple[PieceCache, int]:
     """The library's encoding of distinct pieces, kept for all tasks of a worker, and bytes an id takes."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
@@ -90,7 +90,7 @@ def write_token_store(
     )
 
     def write_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, id_bytes = _encoder(tokenizer)
+        cache, id_bytes = piece_encoder(tokenizer)
         part, block, before = TaskContext.get().partitionId(), 0, 0
         doc_ids: list[int | None] = []
         ids: list[np.ndarray] = []

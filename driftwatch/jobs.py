@@ -18,7 +18,7 @@ from driftwatch.operators.variables import pull_vars as _pull_vars
 from driftwatch.operators.variables import tag_var_names as _tag_var_names
 import datetime as dt
 
-from driftwatch.plans import audit, documents, fleet, history, landed, origin, reconcile, timeline
+from driftwatch.plans import audit, bootstrap, documents, fleet, history, impact, in_place, landed, origin, reconcile, timeline, two_way, validity
 from driftwatch.session import materialize
 from driftwatch.sources import configs, snapshots
 from driftwatch.sources.tables import read_state, read_table
@@ -329,3 +329,24 @@ def pull_from_landed(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_from_landed(spark: SparkSession, root: str) -> DataFrame:
     return landed.sync_from_landed(read_state(spark, root), _landed(spark, root))
+
+
+def sync_in_place(spark: SparkSession, root: str) -> DataFrame:
+    return in_place.sync_in_place(read_state(spark, root), _landed(spark, root), read_table(spark, root, "config_docs"))
+
+
+def two_way_sync(spark: SparkSession, root: str) -> DataFrame:
+    drift = origin.drift_origin(read_state(spark, root), _landed(spark, root))
+    return two_way.settle(drift).select("account_id", "name", "outcome", "query")
+
+
+def state_history(spark: SparkSession, root: str) -> DataFrame:
+    return validity.state_history(_landed(spark, root))
+
+
+def bootstrap_configs(spark: SparkSession, root: str) -> DataFrame:
+    return bootstrap.config_rows(bootstrap.bootstrap(read_state(spark, root)))
+
+
+def var_impact(spark: SparkSession, root: str) -> DataFrame:
+    return impact.var_impact(read_table(spark, root, "local_vars"), read_table(spark, root, "local_searches"))

@@ -3,18 +3,22 @@
 Every output is a committed version named by ``run_id`` below ``out_root``
 (:mod:`driftwatch.sources.versioned`): the previous version stays readable, and a rerun
 of the same ``run_id`` after a stop overwrites its partial output with the same rows.
-Run ids must ascend as text, for instance timestamps. Config documents are a table too,
-with one row (``account_id``, ``body``) for each account.
+Run ids must ascend as text, for instance timestamps. Config documents are a table too: a
+version has one row (``account_id``, ``body``) for each account that the run has to do with.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.plans import documents
+from driftwatch.plans.bootstrap import bootstrap
+from driftwatch.plans.in_place import edit_uploads
 from driftwatch.plans.landed import Landed, fetched_accounts, missing_fetches, pull_from_landed, sync_from_landed
+from driftwatch.plans.origin import drift_origin
 from driftwatch.plans.reconcile import configured_accounts, configured_searches, configured_vars, diff, sync
+from driftwatch.plans.two_way import conflicts, settle
 from driftwatch.sources import configs, snapshots
 from driftwatch.sources.tables import State
 from driftwatch.sources.versioned import committed_versions, write_version
@@ -29,16 +33,22 @@ def run_diff(state: State, out_root: str, run_id: str, escape: bool = True) -> d
     }
 
 
-def save_documents(docs: DataFrame, accounts: DataFrame, out_root: str, run_id: str) -> str:
-    """Write ``docs``, one for each of ``accounts``, as the documents' version ``run_id``.
-    All other accounts keep the document that they have in the version before."""
+def save_documents(docs: DataFrame, out_root: str, run_id: str) -> str:
+    """Write ``docs`` as the documents' version ``run_id``. Nothing else is read or written: all
+    other accounts keep the document that :func:`read_documents` finds in an earlier version."""
+    return write_version(docs.select("account_id", "body"), f"{out_root}/documents", run_id)
+
+
+def read_documents(spark: SparkSession, out_root: str) -> DataFrame:
+    """The latest saved document of every account: ``account_id``, ``body`` and its ``version``."""
     table = f"{out_root}/documents"
-    spark = docs.sparkSession
-    earlier = [version for version in committed_versions(spark, table) if version < run_id]
-    if earlier:
-        previous = spark.read.parquet(f"{table}/version={earlier[-1]}")
-        docs = docs.unionByName(previous.join(accounts, "account_id", "left_anti"))
-    return write_version(docs, table, run_id)
+    schema = "account_id bigint, body string, version string"
+    paths = [f"{table}/version={version}" for version in committed_versions(spark, table)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    saved = spark.read.schema(schema).option("basePath", table).parquet(*paths)
+    # Only ids and versions are grouped; bodies are read for the rows that count.
+    return saved.join(saved.groupBy("account_id").agg(F.max("version").alias("version")), ["account_id", "version"]).select("account_id", "body", "version")
 
 
 def run_sync(state: State, out_root: str, run_id: str) -> dict[str, str]:
@@ -50,7 +60,7 @@ def run_sync(state: State, out_root: str, run_id: str) -> dict[str, str]:
         "accounts": write_version(synced.accounts, f"{out_root}/accounts", run_id),
         "local_vars": write_version(synced.local_vars, f"{out_root}/local_vars", run_id),
         "local_searches": write_version(synced.local_searches, f"{out_root}/local_searches", run_id),
-        "documents": save_documents(docs, keys, out_root, run_id),
+        "documents": save_documents(docs, out_root, run_id),
     }
 
 
@@ -64,10 +74,38 @@ def run_sync_landed(state: State, landed: Landed, out_root: str, run_id: str) ->
     paths["config"] = write_version(sync_from_landed(state, landed), f"{out_root}/config", run_id)
     variables, searches = _stored_config(state, paths["config"], "synced")
     keys = fetched_accounts(landed)
-    paths["documents"] = save_documents(documents.state_documents(keys, variables, searches), keys, out_root, run_id)
+    paths["documents"] = save_documents(documents.state_documents(keys, variables, searches), out_root, run_id)
     return paths
 
 
+def run_sync_in_place(state: State, landed: Landed, config_docs: DataFrame, out_root: str, run_id: str) -> dict[str, str]:
+    """As :func:`run_sync_landed`, but the documents are the users' own texts with the entries
+    that changed. Accounts that never uploaded one get a new document."""
+    paths = _write_faults(state, landed, out_root, run_id)
+    paths["config"] = write_version(sync_from_landed(state, landed), f"{out_root}/config", run_id)
+    synced = state.accounts.sparkSession.read.parquet(paths["config"]).filter("synced")
+    keys = fetched_accounts(landed)
+    edited = edit_uploads(synced, keys, landed.uploads, config_docs)
+    variables, searches = _stored_config(state, paths["config"], "synced")
+    new = documents.state_documents(keys.join(edited, "account_id", "left_anti"), variables, searches)
+    paths["documents"] = save_documents(edited.select("account_id", "body").unionByName(new), out_root, run_id)
+    return paths
+
+
+def run_two_way_sync(state: State, landed: Landed, out_root: str, run_id: str) -> dict[str, str]:
+    """Write how every drifted search is settled, and the conflicts that need a person."""
+    settled = write_version(settle(drift_origin(state, landed)), f"{out_root}/settled", run_id)
+    open_ = conflicts(state.accounts.sparkSession.read.parquet(settled))
+    return {"settled": settled, "conflicts": write_version(open_, f"{out_root}/conflicts", run_id)}
+
+
+def run_bootstrap(state: State, out_root: str, run_id: str) -> dict[str, str]:
+    """Save a first config for every account that renders back to what the service holds."""
+    config = bootstrap(state)
+    docs = documents.state_documents(config.accounts.select("account_id"), config.local_vars, config.local_searches)
+    return {"documents": save_documents(docs, out_root, run_id)}
+
+
 def run_pull_landed(state: State, landed: Landed, out_root: str, run_id: str) -> dict[str, str]:
     """Write a starter document for every account whose latest responses have landed, and list
     the others in ``errors``."""
@@ -75,7 +113,7 @@ def run_pull_landed(state: State, landed: Landed, out_root: str, run_id: str) ->
     paths["config"] = write_version(pull_from_landed(state, landed), f"{out_root}/config", run_id)
     variables, searches = _stored_config(state, paths["config"], "true")
     docs = documents.starter_documents(fetched_accounts(landed), variables.withColumnRenamed("pos", "tag_pos"), searches)
-    paths["documents"] = write_version(docs, f"{out_root}/documents", run_id)
+    paths["documents"] = save_documents(docs, out_root, run_id)
     return paths
 
 

@@ -32,10 +32,10 @@ def test_run_sync_writes_documents_and_keeps_those_of_other_accounts(spark, scra
     state = read_state(spark, _root())
     # A made-up earlier document of an account that is not in the manifest.
     previous = spark.createDataFrame([(1, '[vars]\nx = "1"\n')], "account_id bigint, body string")
-    commands.save_documents(previous, previous.select("account_id"), scratch_dir, "0000")
+    commands.save_documents(previous, scratch_dir, "0000")
     for _ in range(2):
         commands.run_sync(state, scratch_dir, "0001")
-    docs = {r.account_id: r.body for r in read_latest(spark, f"{scratch_dir}/documents").collect()}
+    docs = {r.account_id: r.body for r in commands.read_documents(spark, scratch_dir).collect()}
     assert len(docs) == state.accounts.count() + 1
     assert tomllib.loads(docs[1]) == {"vars": {"x": "1"}}
     assert read_latest(spark, f"{scratch_dir}/accounts").filter(~F.col("has_config")).count() == 0
@@ -54,9 +54,10 @@ def test_failed_fetches_leave_documents_alone(spark, scratch_dir):
         (1, 1, "saved_searches", now, now, 200, found), (2, 1, "tags", now, now, 200, '[{"id":4,"name":"Go"}]'),
         (3, 2, "saved_searches", now, now, 200, found), (4, 2, "tags", now, now, 500, None)]))
     before = spark.createDataFrame([(1, "old"), (2, "untouched")], "account_id bigint, body string")
-    commands.save_documents(before, before.select("account_id"), f"{scratch_dir}/sync", "1")
+    commands.save_documents(before, f"{scratch_dir}/sync", "1")
     commands.run_sync_landed(state, parsed, f"{scratch_dir}/sync", "2")
-    docs = {r.account_id: r.body for r in read_latest(spark, f"{scratch_dir}/sync/documents").collect()}
+    docs = {r.account_id: r.body for r in commands.read_documents(spark, f"{scratch_dir}/sync").collect()}
+    assert [r.account_id for r in read_latest(spark, f"{scratch_dir}/sync/documents").collect()] == [1]
     searches = [{"name": "n", "query": "tag_id:{{ go_tag_id }} {{ own }}"}]
     assert tomllib.loads(docs[1]) == {"vars": {"own": "zz", "go_tag_id": "4"}, "searches": searches}
     assert docs[2] == "untouched"

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.llm.components import connected_components
+from driftwatch.llm.components import connected_components, small
 from driftwatch.llm.flat_text import binary_array, flat_slices, mix, span_hashes
 from driftwatch.session import materialize
 
@@ -36,6 +36,8 @@ SECOND_BRANCH = 0.25
 GROUP = 1000
 LEADERS = 200
 DEEPEST = 10
+#: Depths below a large node that are looked at together.
+LEVELS = 4
 #: Of the smallest large cluster, so many sets tell which shingles are common.
 SAMPLED = 20
 COMMON = 2_000_000
@@ -43,8 +45,6 @@ COMMON = 2_000_000
 SIZE_BANDS = 20
 #: Links below the similarity by so many standard errors of a sketch still count as alike.
 ERRORS = 4
-#: Tables of up to so many rows of two numbers (some 5 MB) are broadcast.
-BROADCAST_ROWS = 200_000
 
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 1 << 31, SKETCH, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -133,11 +133,6 @@ def sketches(docs: DataFrame, words: int, id_col: str = "doc_id", text_col: str
     return rows.mapInArrow(sketch, "id long, n_shingles long, set_key binary, sketch binary, nodes array<long>")
 
 
-def small(table: DataFrame) -> DataFrame:
-    """A narrow stored table to join with: broadcast while it has few rows."""
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
-
-
 def _blocks(size: Column, key: Column, seed: Column) -> Column:
     """Blocks of a large group that a member goes to: one, or all of them for its leaders."""
     blocks = F.ceil(size / GROUP)
@@ -145,40 +140,53 @@ def _blocks(size: Column, key: Column, seed: Column) -> Column:
     return F.when(leads, F.sequence(F.lit(0).cast("long"), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64(key, seed), blocks)))
 
 
+def _nodes_below(nodes: pa.Array, kept: pa.Array) -> pa.Array:
+    """The nodes of the next ``LEVELS`` depths that a set goes to from a node, by its sketch."""
+    tokens = np.frombuffer(b"".join(kept.to_pylist()), np.uint8).reshape(-1, SKETCH)
+    rows, parents, found = np.arange(len(tokens)), nodes.to_numpy().view(np.uint64), []
+    for level in range(LEVELS):
+        branches = _branch(np.arange(len(rows)), parents, tokens[rows])
+        taken, children = (np.concatenate(side) for side in zip(*branches))
+        rows, above, parents = rows[taken], parents[taken], children
+        found.append((rows, above.view(np.int64), children.view(np.int64), np.full(len(rows), level == LEVELS - 1)))
+    owner, *columns = (np.concatenate(column) for column in zip(*found))
+    order = np.argsort(owner, kind="stable")
+    items = pa.StructArray.from_arrays([pa.array(column[order]) for column in columns], ["parent", "node", "last"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(owner[order], np.arange(len(tokens) + 1)).astype(np.int32)), items)
+
+
 def _leaf_nodes(sets: DataFrame) -> DataFrame:
     """``node``, ``id``, ``n_shingles``, ``sketch`` of every set in every node to compare.
 
-    Nodes above ``GROUP`` sets branch again by tokens of the sketch. A node that the deepest
-    branches still don't part holds sets that are nearly all alike: it is cut into blocks that
-    share leaders, through which the blocks' clusters join.
+    Nodes above ``GROUP`` sets branch again by tokens of the sketch; the sizes of several depths
+    are counted at once. A node that the deepest branches still don't part holds sets that are
+    nearly all alike: it is cut into blocks that share leaders, through which the blocks'
+    clusters join.
     """
 
-    @F.arrow_udf("array<long>")
-    def branch(nodes: pa.Array, kept: pa.Array) -> pa.Array:
-        tokens = np.frombuffer(b"".join(kept.to_pylist()), np.uint8).reshape(-1, SKETCH)
-        children = _branch(np.arange(len(tokens)), nodes.to_numpy().view(np.uint64), tokens)
-        lists = [[node] for node in children[0][1].view(np.int64).tolist()]
-        for row, node in zip(children[1][0].tolist(), children[1][1].view(np.int64).tolist()):
-            lists[row].append(node)
-        return pa.array(lists, pa.list_(pa.int64()))
+    def large_nodes(rows: DataFrame) -> DataFrame:
+        return materialize(rows.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > GROUP))
 
+    nodes_below = F.arrow_udf(_nodes_below, "array<struct<parent: long, node: long, last: boolean>>")
     columns = ["node", "id", "n_shingles", "sketch"]
-    open_ = sets.select(F.explode("nodes").alias("node"), *columns[1:])
-    leaves = None
-    for depth in range(DEPTH, DEEPEST + 1):
-        large = materialize(open_.groupBy("node").agg(F.count("*").alias("size")).where(F.col("size") > GROUP))
-        if large.isEmpty():
-            break
-        sized = open_.join(small(large), "node", "left")
-        kept = sized.where(F.col("size").isNull()).select(columns)
-        leaves = kept if leaves is None else leaves.unionByName(kept)
-        sized = sized.where(F.col("size").isNotNull())
-        if depth < DEEPEST:
-            open_ = materialize(sized.withColumn("node", F.explode(branch("node", "sketch"))).select(columns))
-        else:
-            dealt = sized.withColumn("block", F.explode(_blocks(F.col("size"), F.col("id"), F.col("node"))))
-            open_ = dealt.withColumn("node", F.xxhash64("node", "block")).select(columns)
-    return open_ if leaves is None else leaves.unionByName(open_)
+    all_ = sets.select(F.explode("nodes").alias("node"), *columns[1:])
+    large = large_nodes(all_)
+    if large.isEmpty():
+        return all_
+    sized = all_.join(small(large), "node", "left")
+    leaves = sized.where("size is null").select(columns)
+    open_ = sized.where("size is not null")
+    for _ in range(DEPTH, DEEPEST, LEVELS):
+        open_ = materialize(open_.select(columns))
+        below = open_.select(*columns[1:], F.explode(nodes_below("node", "sketch")).alias("below")).select(*columns[1:], "below.*")
+        large = materialize(large.unionByName(large_nodes(below)))
+        known = small(large)
+        # Sets are compared in the first node on their way that isn't large.
+        reached = below.join(known.select(F.col("node").alias("parent")), "parent", "left_semi").join(known, "node", "left")
+        leaves = leaves.unionByName(reached.where("size is null").select(columns))
+        open_ = reached.where("last and size is not null")
+    dealt = open_.withColumn("block", F.explode(_blocks(F.col("size"), F.col("id"), F.col("node"))))
+    return leaves.unionByName(dealt.withColumn("node", F.xxhash64("node", "block")).select(columns))
 
 
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -250,7 +258,7 @@ def alike_sets(sets: DataFrame, similarity: float) -> DataFrame:
         yield _link_batch(links)
 
     dealt = _leaf_nodes(sets).repartition("node").sortWithinPartitions("node")
-    return dealt.mapInArrow(compare, "a long, b long").distinct()
+    return dealt.mapInArrow(compare, "a long, b long")
 
 
 def exact_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -398,8 +406,7 @@ def near_duplicates(
     seed = F.col("cluster")
     dealt = F.when(large, _blocks(F.col("size"), F.col("id"), seed)).otherwise(F.array(F.lit(0).cast("long")))
     parts = members.withColumn("block", F.explode(dealt)).select("id", F.xxhash64("cluster", "block").alias("part"))
-    links = materialize(exact_links(rows.join(small(parts), "id"), words, percent))
-    groups = connected_components(links)
+    groups = connected_components(exact_links(rows.join(small(parts), "id"), words, percent))
 
     split = members.where(large)
     if not split.isEmpty():
@@ -412,7 +419,7 @@ def near_duplicates(
         if not placed.isEmpty():
             meeting = pairs_to_compare(rows.join(small(placed), "id"), words, percent)
             more = exact_links(rows.join(small(meeting), "id"), words, percent)
-            groups = connected_components(links.unionByName(more))
+            groups = connected_components(groups.toDF("a", "b").unionByName(more))
 
     named = first.join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
     named = named.select("set_key", F.coalesce("component", "first_id").alias("component"))

@@ -8,6 +8,8 @@ that takes an output folder.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,8 @@ from driftwatch.operators.render import render_searches as _render
 from driftwatch.operators.variables import annotated_tags as _annotated
 from driftwatch.operators.variables import pull_vars as _pull_vars
 from driftwatch.operators.variables import tag_var_names as _tag_var_names
-import datetime as dt
-
 from driftwatch.plans import audit, bootstrap, documents, fleet, history, impact, in_place, landed, origin, reconcile, timeline, two_way, validity
+from driftwatch.plans.push_schedule import push_schedule as _push_schedule
 from driftwatch.session import materialize
 from driftwatch.sources import configs, snapshots
 from driftwatch.sources.tables import read_state, read_table
@@ -165,6 +166,10 @@ def push_requests(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.push_requests(reconcile.diff(state), state.remote_searches, read_table(spark, root, "remote_search_ids"))
 
 
+def push_schedule(spark: SparkSession, root: str) -> DataFrame:
+    return _push_schedule(push_requests(spark, root))
+
+
 def residual_drift_after_push(spark: SparkSession, root: str) -> DataFrame:
     state = read_state(spark, root)
     return reconcile.residual_drift(state, reconcile.diff(state)).changes

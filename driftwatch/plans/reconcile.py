@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions import render_template, replace_each, template_problem
 from driftwatch.operators.changes import apply_changes, compare_searches, latest_by_name, order_changes
+from driftwatch.operators.places import number_within
 from driftwatch.operators.skew import HotKeys, hot_keys, name_splits, salted_join
 from driftwatch.operators.templatize import tag_id_pairs, templatize, value_pairs
 from driftwatch.operators.variables import distinct_vars, merge_vars, pull_vars, vars_map
@@ -28,6 +29,8 @@ from driftwatch.session import materialize
 from driftwatch.sources.tables import State
 
 ACCOUNT = ("account_id",)
+#: Where the service keeps saved searches.
+SEARCHES_PATH = "/v2/saved_searches"
 
 
 def job_hot_keys(state: State, scope: Sequence[str] = ACCOUNT) -> HotKeys:
@@ -246,7 +249,8 @@ def push_requests(result: DiffResult, remote_searches: DataFrame, search_ids: Da
     Create is a POST of the new search, update a PATCH of the search that counts for its
     name, delete a DELETE of every search of that name (else an earlier one would show up).
     The service addresses existing searches by ``search_id``; where that isn't known yet,
-    ``ready`` is false and the call has to wait for the next fetch.
+    ``ready`` is false, ``path`` null, and the call has to wait for the next fetch.
+    ``call_no`` numbers each account's calls from 1.
     """
     scope = list(result.scope)
     keys = [*scope, "name"]
@@ -258,7 +262,13 @@ def push_requests(result: DiffResult, remote_searches: DataFrame, search_ids: Da
     method = F.when(F.col("op") == "create", "POST").when(F.col("op") == "update", "PATCH").otherwise("DELETE")
     body = F.when(F.col("op") != "delete", F.to_json(F.struct("name", F.col("new_query").alias("query"))))
     ready = (F.col("op") == "create") | F.col("search_id").isNotNull()
-    return calls.select(*scope, "seq", "pos", "op", method.alias("method"), "search_id", "name", body.alias("body"), ready.alias("ready"))
+    path = F.when(F.col("op") == "create", F.lit(SEARCHES_PATH + ".json")).otherwise(F.concat(F.lit(SEARCHES_PATH + "/"), "search_id", F.lit(".json")))
+    calls = calls.select(
+        *scope, "seq", "pos", "op", method.alias("method"), "search_id", "name", body.alias("body"), ready.alias("ready"), path.alias("path"))
+    # A create has no place on the service's side.
+    ordered = materialize(calls.withColumn("_pos", F.coalesce("pos", F.lit(-1))))
+    numbered = number_within(ordered, scope, ["seq", "_pos"], "call_no", result.hot).drop("_pos")
+    return numbered.withColumn("call_no", F.col("call_no").cast("int"))
 
 
 def residual_drift(state: State, result: DiffResult, escape: bool = True, scope: Sequence[str] = ACCOUNT) -> DiffResult:

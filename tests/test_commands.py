@@ -79,10 +79,10 @@ def test_push_requests_address_searches_by_id(spark):
     ids = make("remote_search_ids", [(1, 0, 70), (1, 1, 71), (1, 2, 72)])
     requests = reconcile.push_requests(reconcile.diff(state), state.remote_searches, ids)
     assert sorted(map(tuple, requests.collect()), key=lambda r: (r[1], r[2] or 0)) == [
-        (1, 1, 1, "update", "PATCH", 71, "a", '{"name":"a","query":"new"}', True),
-        (1, 2, None, "create", "POST", None, "b", '{"name":"b","query":"say \\"b\\""}', True),
-        (1, 3, 2, "delete", "DELETE", 72, "c", None, True),
-        (1, 3, 3, "delete", "DELETE", None, "c", None, False)]
+        (1, 1, 1, "update", "PATCH", 71, "a", '{"name":"a","query":"new"}', True, "/v2/saved_searches/71.json", 1),
+        (1, 2, None, "create", "POST", None, "b", '{"name":"b","query":"say \\"b\\""}', True, "/v2/saved_searches.json", 2),
+        (1, 3, 2, "delete", "DELETE", 72, "c", None, True, "/v2/saved_searches/72.json", 3),
+        (1, 3, 3, "delete", "DELETE", None, "c", None, False, None, 4)]
 
 
 def test_run_reconcile_outputs(spark, scratch_dir):

@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.session import materialize
@@ -63,22 +63,32 @@ def matches(text: Column, pattern: str) -> Column:
     An array of ``start``, ``end`` (code points, end exclusive), ``value`` and ``before``,
     the characters ahead of the match. The text between matches gives the places.
     """
-    between = F.split(text, pattern, -1)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    spans = "array<struct<start:int,end:int,value:string,before:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(spans).alias("spans"))
+    parts = F.arrays_zip(F.split(text, pattern, -1).alias("between"), found.alias("found"))
 
-    def step(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.length(part["between"])
-        end = begin + F.coalesce(F.length(part["found"]), F.lit(0))
-        span = F.struct(
-            begin.alias("start"), end.alias("end"), part["found"].alias("value"), F.right(part["between"], F.lit(CONTEXT_CHARS)).alias("before")
-        )
-        spans_so_far = F.when(part["found"].isNull(), state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("at"), spans_so_far.alias("spans"))
+    def span(part: Column, end: Column) -> Column:
+        start = end - F.length(part["found"])
+        before = F.right(part["between"], F.lit(CONTEXT_CHARS))
+        return F.struct(start.alias("start"), end.alias("end"), part["found"].alias("value"), before.alias("before"))
 
-    parts = F.arrays_zip(between.alias("between"), found.alias("found"))
-    return F.aggregate(parts, start, step, lambda state: state["spans"])
+    def located(parts: Column) -> Column:
+        lengths = F.transform(parts, lambda part: F.length(part["between"]) + F.coalesce(F.length(part["found"]), F.lit(0)))
+        return F.filter(F.zip_with(parts, _running_sums(lengths), span), lambda one: one["value"].isNotNull())
+
+    # A function's argument is worked out once; a plain expression would be each time it occurs.
+    return F.get(F.transform(F.array(parts), located), F.lit(0))
+
+
+def _running_sums(numbers: Column) -> Column:
+    """Sums up to each place. Each step adds what stands twice as far before as the last one did,
+    so no step copies a growing list."""
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(F.greatest(F.size(numbers), F.lit(1)))).cast("int"))
+
+    def step(sums: Column, power: Column) -> Column:
+        distance = F.pow(F.lit(2), power).cast("int")
+        return F.transform(sums, lambda x, i: x + F.when(i >= distance, F.get(sums, i - distance)).otherwise(0))
+
+    return F.aggregate(steps, numbers.cast("array<int>"), step)
 
 
 def _digits(value: Column) -> Column:
@@ -221,7 +231,13 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         if patterns:
             weights[kind] = train_classifier(patterns, estimate_labelers(patterns))
     accepted = spans.where(F.col("certain") | (_probability(weights) >= ACCEPT))
-    certain = accepted.where("certain").select(F.col("id").alias("of"), F.col("start").alias("from"), F.col("end").alias("to"))
-    overlap = F.col("id").eqNullSafe(F.col("of")) & (F.col("start") < F.col("to")) & (F.col("from") < F.col("end"))
-    added = accepted.where("not certain").join(certain, overlap, "left_anti")
-    return accepted.where("certain").unionByName(added).select("id", "kind", "start", "end", "value", "certain")
+    # Of the certain spans up to a span's start the furthest end tells, of the others the nearest start.
+    so_far = Window.partitionBy("id").orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    still_to_come = Window.partitionBy("id").orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, -1)
+    placed = accepted.select(
+        "*",
+        F.max(F.when(F.col("certain"), F.col("end"))).over(so_far).alias("_end"),
+        F.min(F.when(F.col("certain"), F.col("start"))).over(still_to_come).alias("_start"),
+    )
+    free = F.coalesce(F.col("_end") <= F.col("start"), F.lit(True)) & F.coalesce(F.col("_start") >= F.col("end"), F.lit(True))
+    return placed.where(F.col("certain") | free).select("id", "kind", "start", "end", "value", "certain")

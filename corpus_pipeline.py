@@ -16,21 +16,29 @@ from driftwatch.session import materialize, new_run_dir
 
 #: Texts whose n-grams are further out of place than this in every language are in none of them.
 LEAST_LANGUAGE_SCORE = 0.25
+#: Columns that stages work with. All others pass through under other names, so they can't clash.
+USED = ("doc_id", "text", "lang", "source")
+
+
+def _plain_names(docs: DataFrame) -> DataFrame:
+    return docs.toDF(*(name if name in USED else f"other_{i}" for i, name in enumerate(docs.columns)))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop texts in none of the corpus's languages, empty ones included; name missing languages."""
     small_batches(spark)
     profiles = language_id.learn_profiles(docs)
-    found = docs.withColumn("found_language", language_id.identify("text", profiles))
+    rows = _plain_names(docs)
+    found = rows.withColumn("found_language", language_id.identify("text", profiles))
     known = found.where((F.col("found_language.lang") != language_id.UNKNOWN) & (F.col("found_language.score") >= LEAST_LANGUAGE_SCORE))
-    return known.withColumn("lang", F.coalesce("lang", "found_language.lang")).select(docs.columns)
+    return known.withColumn("lang", F.coalesce("lang", "found_language.lang")).select(rows.columns).toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
     small_batches(spark)
-    return exact_dedup.exact_duplicates(docs).where("kept").select(docs.columns)
+    rows = _plain_names(docs)
+    return exact_dedup.exact_duplicates(rows).where("kept").select(rows.columns).toDF(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -42,9 +50,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Take each document as often as its source's share of the mix asks for."""
-    plan = mixing.mix_plan(materialize(mixing.document_sizes(docs)))
-    taken = mixing.copies(docs, plan).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
-    return taken.select(docs.columns)
+    rows = _plain_names(docs)
+    plan = mixing.mix_plan(materialize(mixing.document_sizes(rows)))
+    taken = mixing.copies(rows, plan).withColumn("copy", F.explode(F.array_repeat(F.lit(1), F.col("copies"))))
+    return taken.select(rows.columns).toDF(*docs.columns)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

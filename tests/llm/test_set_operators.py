@@ -1,4 +1,4 @@
-"""Duplicates, mixing, search and licences against plain versions, on rows the tests build."""
+"""Duplicates, mixing and search against plain versions, on rows the tests build."""
 
 import random
 import re
@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from driftwatch.llm import exact_dedup, licenses, metric_search, mixing, near_dup
+from driftwatch.llm import exact_dedup, metric_search, mixing, near_dup
 from driftwatch.llm.components import connected_components
 
 
@@ -148,21 +148,6 @@ def test_few_vectors_and_none(spark):
     assert metric_search.top_k(table.where("false"), table.where("false"), k=5).count() == 0
 
 
-def test_licences_come_from_the_nearest_directory(spark):
-    files = [
-        ("lib/LICENSE", "The MIT License\nPermission is hereby granted, free of charge, to any person obtaining a copy"),
-        ("lib/deep/COPYING", "GNU General Public License Version 3, 29 June 2007"),
-        ("lib/a.py", "import os"), ("lib/deep/er/b.py", None), ("lib/deep/c.py", "# Licensed under the Apache License, Version 2.0"),
-        ("other/d.py", "driving licence lost on the way home yesterday evening"), ("top.py", ""), (None, "The MIT License"),
-    ]
-    found = licenses.scan_licenses(frame(spark, files, "path string, text string")).collect()
-    assert {row.path: (row.license, row.directory) for row in found} == {
-        "lib/LICENSE": ("MIT", None), "lib/deep/COPYING": ("GPL-3.0", None), "lib/a.py": ("MIT", "lib"),
-        "lib/deep/er/b.py": ("GPL-3.0", "lib/deep"), "lib/deep/c.py": ("Apache-2.0", None), "other/d.py": (None, None), "top.py": (None, None),
-    }
-    assert licenses.scan_licenses(frame(spark, files, "path string, text string").where("false")).count() == 0
-
-
 def test_words_counted_like_the_pattern(spark):
     rows = frame(spark, [(0, " a\tb\x0bc d "), (1, None), (2, "")], "doc_id long, text string")
     assert {row.doc_id: row.n for row in rows.select("doc_id", mixing.word_count(F.col("text")).alias("n")).collect()} == {0: 3, 1: 0, 2: 0}

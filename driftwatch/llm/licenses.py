@@ -156,12 +156,13 @@ def template_words(spark: SparkSession) -> tuple[DataFrame, float]:
 
 
 def match_texts(texts: DataFrame) -> DataFrame:
-    """``digest``, ``license`` and ``score`` of each distinct ``text`` that is close to a template.
+    """``digest``, ``license`` and ``score`` of each distinct text (``digest``, ``text``) close to a template.
 
     Texts below ``LEAST_COSINE`` to all templates give no row. Ties go to the first licence by name.
     """
     known, other = template_words(texts.sparkSession)
-    terms = _counted(texts.select(F.sha2("text", 256).alias("digest"), "text"), "digest").join(F.broadcast(known), "word", "left")
+    # Texts are dealt out by digest once; counting words and adding products need no further shuffle.
+    terms = _counted(texts.groupBy("digest").agg(F.first("text").alias("text")), "digest").join(F.broadcast(known), "word", "left")
     value = F.col("tf") * F.coalesce("idf", other)
     # Each word adds to the product with every template that has it, and once, without one, to the text's own length.
     own = F.array(F.struct(F.lit(None).cast("int").alias("template"), F.lit(None).cast("string").alias("license"), value.alias("value")))
@@ -204,12 +205,12 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     paths = materialize(rows.select("path").distinct().withColumn("home", _parent(F.col("path"))))
     parts = notice_parts(F.col("text"), _is_licence_file(F.col("path")))
     spread = rows.where(F.col("text").rlike(NOTICE)).select("path", F.explode(parts).alias("part")).select("path", "part.*")
-    notices = materialize(spread)
-    named = match_texts(notices.select("text").distinct())
+    notices = materialize(spread.withColumn("digest", F.unhex(F.sha2("text", 256))))
+    named = match_texts(notices.select("digest", "text"))
     # The largest part that fits counts; a mere reservation of rights only if nothing else speaks of a licence.
     reserved = F.col("license") == RESERVED
     fit = F.struct(F.when(reserved, 3).otherwise(F.col("size")).alias("size"), (-F.col("score")).alias("away"), "license")
-    told = notices.select("path", "size", F.col("text").rlike(TERMS).alias("terms"), F.sha2("text", 256).alias("digest")).join(named, "digest", "left")
+    told = notices.select("path", "size", F.col("text").rlike(TERMS).alias("terms"), "digest").join(named, "digest", "left")
     own = told.groupBy("path").agg(
         F.min(F.when(F.col("license").isNotNull(), fit)).alias("best"),
         F.max(F.col("terms") & (F.col("license").isNull() | reserved)).alias("unclear"),

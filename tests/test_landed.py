@@ -181,3 +181,50 @@ def test_only_fetched_accounts_are_synced_and_pulled(spark):
         (1, "search", 0, "n", "tag_id:{{ go_tag_id }} {{ own }}", None), (1, "var", 0, "go_tag_id", "4", "Go")]
     missing = landed.missing_fetches(state, parsed).collect()
     assert sorted(map(tuple, missing)) == [(2, "tags"), (3, "saved_searches"), (3, "tags")]
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_every_valid_tags_response_is_flattened(spark, data):
+    root = _root(data)
+    expected = []
+    for fetch, r in first_landings(load(root, "api_snapshots"), "fetch_id").items():
+        reason, items = _fetch_check(r)
+        if r["endpoint"] == "tags" and reason is None:
+            expected += [(fetch, r["account_id"], pos, tag_id, name) for pos, (tag_id, name) in enumerate(items)]
+    rows = jobs.parse_tag_payloads(spark, root).collect()
+    assert sorted((r.fetch_id, r.account_id, r.pos, r.tag_id, r.name) for r in rows) == sorted(expected)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_every_valid_upload_is_flattened(spark, data):
+    root = _root(data)
+    expected = []
+    for doc_id, r in first_landings(load(root, "config_docs"), "doc_id").items():
+        doc = _upload_check(r["body"])[1] or {}
+        names = sorted(doc.get("vars", {}), key=lambda name: name.encode())
+        expected += [(doc_id, r["account_id"], "var", pos, name, doc["vars"][name]) for pos, name in enumerate(names)]
+        expected += [(doc_id, r["account_id"], "search", pos, e["name"], e["query"]) for pos, e in enumerate(doc.get("searches", []))]
+    columns = ["doc_id", "account_id", "kind", "pos", "name", "value"]
+    assert sorted(map(tuple, jobs.parse_config_docs(spark, root).select(columns).collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_freshness_counts_failures_since_the_last_good_fetch(spark, data):
+    root = _root(data)
+
+    def micros(moment):
+        return None if moment is None else (moment.replace(tzinfo=None) - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
+
+    history = {}
+    for r in first_landings(load(root, "api_snapshots"), "fetch_id").values():
+        history.setdefault((r["account_id"], r["endpoint"]), []).append((micros(r["fetched_at"]), _fetch_check(r)[0] is None))
+    expected = []
+    for account in load(root, "accounts"):
+        for endpoint in ("saved_searches", "tags"):
+            fetches = history.get((account["account_id"], endpoint), [])
+            good = max((at for at, valid in fetches if valid), default=None)
+            failures = sum(not valid and (good is None or at > good) for at, valid in fetches)
+            expected.append((account["account_id"], endpoint, good, max((at for at, _ in fetches), default=None), failures))
+    found = jobs.snapshot_freshness(spark, root).selectExpr(
+        "account_id", "endpoint", "unix_micros(last_valid_at)", "unix_micros(last_fetch_at)", "failures_after")
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))

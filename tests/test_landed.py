@@ -228,3 +228,22 @@ def test_freshness_counts_failures_since_the_last_good_fetch(spark, data):
     found = jobs.snapshot_freshness(spark, root).selectExpr(
         "account_id", "endpoint", "unix_micros(last_valid_at)", "unix_micros(last_fetch_at)", "failures_after")
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_errors_since_the_last_good_landing_are_reported(spark, data):
+    root = _root(data)
+    fetches = first_landings(load(root, "api_snapshots"), "fetch_id")
+    uploads = first_landings(load(root, "config_docs"), "doc_id")
+    landings = [("fetch", i, r["account_id"], r["endpoint"], r["fetched_at"], _fetch_check(r)[0] is None) for i, r in fetches.items()]
+    landings += [("config", i, r["account_id"], None, r["saved_at"], _upload_check(r["body"])[0] is None) for i, r in uploads.items()]
+    last = {}
+    for stage, _, account, endpoint, at, valid in landings:
+        if valid:
+            last[stage, account, endpoint] = max(at, last.get((stage, account, endpoint), at))
+    expected = [
+        (account, stage, i) for stage, i, account, endpoint, at, valid in landings
+        if not valid and ((stage, account, endpoint) not in last or at > last[stage, account, endpoint])
+    ]
+    found = jobs.reconcile_errors(spark, root).where("stage in ('config', 'fetch')").collect()
+    assert sorted((r.account_id, r.stage, r.ref_id) for r in found) == sorted(expected)

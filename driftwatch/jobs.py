@@ -18,7 +18,7 @@ from driftwatch.operators.render import render_searches as _render
 from driftwatch.operators.variables import annotated_tags as _annotated
 from driftwatch.operators.variables import pull_vars as _pull_vars
 from driftwatch.operators.variables import tag_var_names as _tag_var_names
-from driftwatch.plans import audit, bootstrap, documents, fleet, history, impact, in_place, landed, origin, reconcile, timeline, two_way, validity
+from driftwatch.plans import audit, bootstrap, documents, fleet, history, impact, in_place, landed, origin, reconcile, suggest, timeline, two_way, validity
 from driftwatch.plans.push_schedule import push_schedule as _push_schedule
 from driftwatch.session import materialize
 from driftwatch.sources import configs, snapshots
@@ -355,3 +355,7 @@ def bootstrap_configs(spark: SparkSession, root: str) -> DataFrame:
 
 def var_impact(spark: SparkSession, root: str) -> DataFrame:
     return impact.var_impact(read_table(spark, root, "local_vars"), read_table(spark, root, "local_searches"))
+
+
+def suggested_vars(spark: SparkSession, root: str) -> DataFrame:
+    return suggest.suggested_vars(reconcile.pull_searches(read_state(spark, root)))

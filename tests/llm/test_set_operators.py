@@ -125,14 +125,15 @@ def test_mix_meets_targets(spark):
     assert [tuple(row) for row in mixing.copies(sizes, mixing.mix_plan(sizes)).orderBy("doc_id").collect()] == sorted(map(tuple, taken))
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize(("tree_rows", "sample_rows"), [(300, 1000), (40, 30), (40, 3)])
+def test_top_k_equals_brute_force(spark, tree_rows, sample_rows):
     numbers = np.random.default_rng(1)
     vectors = numbers.normal(size=(700, 6))
     vectors[100:300] = vectors[100]
     rows = [(i, vector.tolist()) for i, vector in enumerate(vectors)]
     odd = [(900, None), (901, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (902, [float("nan")] * 6), (950, [float("inf")] * 6)]
     table = frame(spark, rows + odd, "vec_id long, embedding array<double>")
-    found = metric_search.top_k(table, table.where("vec_id % 50 = 0"), k=5, tree_rows=300, query_rows=6).collect()
+    found = metric_search.top_k(table, table.where("vec_id % 50 = 0"), k=5, tree_rows=tree_rows, sample_rows=sample_rows).collect()
     whole = np.floor(256 * vectors).astype(int)
     expected = []
     for query in range(0, 700, 50):
@@ -142,6 +143,26 @@ def test_top_k_equals_brute_force(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_queries_skip_trees_that_hold_nothing_better():
+    """Two far groups: the sampled scores of one exclude the other's ball."""
+    vectors = np.array([[100.0, i] for i in range(20)] + [[-100.0, i] for i in range(20)])
+    cells = metric_search.Cells(np.arange(40), vectors, 40)
+    cells.measure([(cell, 1, 0.0) for cell in range(40)], 10)
+    query = np.array([[100.0, 5.0]])
+    least = cells.least_scores(np.array([5]), query, 5)
+    assert least == sorted(vectors @ query[0], reverse=True)[4]
+    assert list(np.flatnonzero(cells.reached(query, least)[0])) == [15, 16, 17, 18, 19]
+
+
+def test_repeated_queries_and_rows_of_other_lengths(spark):
+    rows = [(0, [1.0]), (0, [1.0]), (0, [2.0, 9.0, 9.0]), (1, [2.0, 1.0]), (2, [1.0]), (2, [1.0]), (3, [])]
+    table = frame(spark, rows, "vec_id long, embedding array<double>")
+    found = metric_search.top_k(table, table.where("vec_id = 0"), k=5).collect()
+    assert [tuple(row) for row in found] == [(0, 1, 1, 2 * 65536), (0, 2, 2, 65536), (0, 3, 2, 65536), (0, 4, 3, 0)]
+    longer = frame(spark, [(9, [1.0, 1.0, 5.0, 7.0])], "vec_id long, embedding array<double>")
+    assert metric_search.top_k(table.where("vec_id = 1"), longer, k=5).first()["score"] == 3 * 65536
+
+
 def test_few_vectors_and_none(spark):
     table = frame(spark, [(0, [1.0]), (1, [2.0])], "vec_id long, embedding array<double>")
     assert [tuple(row) for row in metric_search.top_k(table, table.where("vec_id = 0"), k=5).collect()] == [(0, 1, 1, 256 * 512)]

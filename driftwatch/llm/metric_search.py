@@ -24,9 +24,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-PAGE = 128
-FANOUT = 16
-TREE_ROWS = 4_000
+PAGE = 2048
+FANOUT = 8
+TREE_ROWS = 8_000
+#: A page's rows are picked out where the bounds leave less than one in so many.
+COPY_BELOW = 4
 #: Vectors in the sample that gives the trees' centres and each query's least score.
 SAMPLE_ROWS = 1_000
 #: Trees share tasks beyond this number of them.
@@ -36,12 +38,17 @@ SLACK = 1e-9
 
 
 class Page:
-    """A node: ``children`` or, in a leaf, ``rows``; with their distances to the centre."""
+    """A node: ``children`` or, in a leaf, the ``ids`` and ``vectors`` of its rows; with their distances to the centre."""
 
-    __slots__ = ("centre", "children", "radius", "rows", "to_centre")
+    __slots__ = ("centre", "centres", "children", "ids", "radii", "radius", "to_centre", "vectors")
 
-    def __init__(self, centre, radius, rows=None, children=None, to_centre=None):
-        self.centre, self.radius, self.rows, self.children, self.to_centre = centre, radius, rows, children, to_centre
+    def __init__(self, centre: np.ndarray, to_centre: np.ndarray, radius: float):
+        self.centre, self.to_centre, self.radius = centre, to_centre, radius
+        self.children = None
+
+
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
 
 class MTree:
@@ -49,29 +56,32 @@ class MTree:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page: int = PAGE, fanout: int = FANOUT):
         order = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[order], vectors[order]
-        squares = (self.vectors**2).sum(1)
+        ids, vectors = ids[order], vectors[order]
+        squares = (vectors**2).sum(1)
         self.square = float(squares.max(initial=0))
-        self.points = np.column_stack([self.vectors, np.sqrt(np.maximum(self.square - squares, 0))])
         self.page, self.fanout = page, fanout
         self.random = np.random.default_rng(len(ids))
-        self.root = self._build(np.arange(len(ids)))
+        points = np.column_stack([vectors, np.sqrt(np.maximum(self.square - squares, 0))])
+        self.root = self._build(ids, points)
 
-    def _build(self, rows: np.ndarray) -> Page:
-        points = self.points[rows]
-        centre = points.mean(0) if len(rows) else np.zeros(self.points.shape[1])
-        away = np.sqrt(((points - centre) ** 2).sum(1))
+    def _build(self, ids: np.ndarray, points: np.ndarray) -> Page:
+        centre = points.mean(0) if len(ids) else np.zeros(points.shape[1])
+        away = _lengths(points - centre)
         radius = float(away.max(initial=0))
-        if len(rows) <= self.page:
-            return Page(centre, radius, rows=rows, to_centre=away)
-        pivots = points[self.random.choice(len(rows), self.fanout, replace=False)]
+        if len(ids) <= self.page:
+            leaf = Page(centre, away, radius)
+            leaf.ids, leaf.vectors = ids, np.ascontiguousarray(points[:, :-1])
+            return leaf
+        pivots = points[self.random.choice(len(ids), self.fanout, replace=False)]
         nearest = ((pivots**2).sum(1) - 2 * points @ pivots.T).argmin(1)
-        parts = [rows[nearest == i] for i in range(self.fanout)]
-        if max(map(len, parts)) > 0.9 * len(rows):  # (almost) equal vectors: no pivot parts them
-            parts = np.array_split(rows, self.fanout)
-        children = [self._build(part) for part in parts if len(part)]
+        parts = [np.flatnonzero(nearest == i) for i in range(self.fanout)]
+        if max(map(len, parts)) > 0.9 * len(ids):  # (almost) equal vectors: no pivot parts them
+            parts = np.array_split(np.arange(len(ids)), self.fanout)
+        children = [self._build(ids[part], points[part]) for part in parts if len(part)]
         centres = np.array([child.centre for child in children])
-        return Page(centre, radius, children=children, to_centre=np.sqrt(((centres - centre) ** 2).sum(1)))
+        node = Page(centre, _lengths(centres - centre), radius)
+        node.children, node.centres, node.radii = children, centres, np.array([child.radius for child in children])
+        return node
 
     def search(self, query: np.ndarray, k: int, own: int, least: float = -math.inf) -> list[tuple[int, int]]:
         """The ``k`` best ``(score, id)`` from ``least`` on; ties go to the smaller id, ``own`` isn't a candidate."""
@@ -83,38 +93,36 @@ class MTree:
             """Distance of the entries that have this score."""
             return math.sqrt(max(0.0, base - 2 * score)) * (1 + SLACK) + SLACK * math.sqrt(base + 1)
 
-        def distance(centre: np.ndarray) -> float:
-            return float(np.sqrt(((centre - point) ** 2).sum()))
-
         reach = within(least)
-        start = distance(self.root.centre)
+        start = float(_lengths((self.root.centre - point)[None])[0])
         pages = [(max(0.0, start - self.root.radius), 0, start, self.root)]
         count = 0
         while pages and pages[0][0] <= reach:
             _, _, away, page = heapq.heappop(pages)
             apart = np.abs(page.to_centre - away)
             if page.children is not None:
-                for i, child in enumerate(page.children):
-                    if apart[i] - child.radius <= reach:
-                        to_child = distance(child.centre)
-                        if to_child - child.radius <= reach:
-                            count += 1
-                            heapq.heappush(pages, (max(0.0, to_child - child.radius), count, to_child, child))
+                near = np.flatnonzero(apart - page.radii <= reach)
+                to_child = _lengths(page.centres[near] - point)
+                for i, distance, bound in zip(near.tolist(), to_child.tolist(), (to_child - page.radii[near]).tolist()):
+                    if bound <= reach:
+                        count += 1
+                        heapq.heappush(pages, (max(0.0, bound), count, distance, page.children[i]))
                 continue
-            rows = page.rows[(apart <= reach) & (self.ids[page.rows] != own)]
-            scores = self.vectors[rows] @ query
-            better = scores >= (best[0][0] if len(best) == k else least)
-            rows, scores = rows[better], scores[better]
-            if len(rows) > k:  # rows ascend by id, so a stable order breaks ties
-                top = np.argsort(-scores, kind="stable")[:k]
-                rows, scores = rows[top], scores[top]
-            for score, key in zip(scores.tolist(), self.ids[rows].tolist()):
+            near = apart <= reach
+            # Copying rows costs more than their products, unless few are left.
+            few = np.count_nonzero(near) * COPY_BELOW < len(near)
+            ids, vectors = (page.ids[near], page.vectors[near]) if few else (page.ids, page.vectors)
+            scores = vectors @ query
+            better = np.flatnonzero((scores >= (best[0][0] if len(best) == k else least)) & (ids != own))
+            if len(better) > k:  # rows ascend by id, so a stable order breaks ties
+                better = better[np.argsort(-scores[better], kind="stable")[:k]]
+            for score, key in zip(scores[better].tolist(), ids[better].tolist()):
                 if len(best) < k:
                     heapq.heappush(best, (score, -key))
                 elif (score, -key) > best[0]:
                     heapq.heapreplace(best, (score, -key))
             if len(best) == k:
-                reach = within(best[0][0])
+                reach = min(reach, within(best[0][0]))
         return [(int(score), -key) for score, key in best]
 
 

@@ -143,6 +143,20 @@ def test_top_k_equals_brute_force(spark, tree_rows, sample_rows):
     assert sorted(map(tuple, found)) == expected
 
 
+@pytest.mark.parametrize("least", [-np.inf, 0])
+def test_pages_of_a_tree_give_the_best_rows(least):
+    """Small pages, so that the tree has many levels; a third of the vectors are equal."""
+    numbers = np.random.default_rng(3)
+    vectors = np.floor(50 * numbers.normal(size=(900, 3)))
+    vectors[200:500] = vectors[200]
+    ids = numbers.permutation(900)
+    tree = metric_search.MTree(ids, vectors, page=10, fanout=4)
+    for row in range(0, 900, 7):
+        scores = vectors @ vectors[row]
+        order = [i for i in np.lexsort((ids, -scores)) if i != row and scores[i] >= least][:5]
+        assert sorted(tree.search(vectors[row], 5, ids[row], least), key=lambda r: (-r[0], r[1])) == [(scores[i], ids[i]) for i in order]
+
+
 def test_queries_skip_trees_that_hold_nothing_better():
     """Two far groups: the sampled scores of one exclude the other's ball."""
     vectors = np.array([[100.0, i] for i in range(20)] + [[-100.0, i] for i in range(20)])

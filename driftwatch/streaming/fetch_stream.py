@@ -53,7 +53,8 @@ def dedup_fetches(spark: SparkSession, root: str, out_root: str) -> DataFrame:
 def fetch_health(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     """Hourly fetch counts per account and endpoint, counting each fetch once if its
     first landing is at most one day after its window ends. Fetch ids are remembered
-    only while their window can still accept landings."""
+    only while their window can still accept landings. Each batch writes the counts that
+    it adds, which are summed up here, so its work doesn't grow with earlier batches."""
     counts_root, seen_root = f"{out_root}/counts", f"{out_root}/seen"
     keys = ["account_id", "endpoint", "window_start"]
 
@@ -68,30 +69,26 @@ def fetch_health(spark: SparkSession, root: str, out_root: str) -> DataFrame:
         on_time = fetches.filter(F.col("landed_at") <= F.col("window_start") + F.expr(WINDOW) + F.expr(LATENESS))
         if done:
             seen = spark.read.parquet(f"{seen_root}/version={done[-1]}")
-            counts = spark.read.parquet(f"{counts_root}/version={done[-1]}")
             on_time = on_time.join(seen.select("fetch_id"), "fetch_id", "left_anti")
         else:
             seen = spark.createDataFrame([], "fetch_id bigint, window_start timestamp")
-            counts = spark.createDataFrame([], "account_id bigint, endpoint string, window_start timestamp, fetches bigint, failed bigint")
         fresh = on_time.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("fetches"), F.count(F.when(~F.col("valid"), 1)).alias("failed")
         )
-        merged = counts.unionByName(fresh).groupBy(*keys).agg(
-            F.sum("fetches").cast("bigint").alias("fetches"), F.sum("failed").cast("bigint").alias("failed")
-        )
         horizon = batch.agg(F.max("landed_at").alias("h")).first().h
         kept = seen.unionByName(on_time.select("fetch_id", "window_start"))
         if horizon is not None:
             # Later landings arrive after ``horizon``: windows closed by then stay closed.
             kept = kept.filter(F.col("window_start") + F.expr(WINDOW) + F.expr(LATENESS) >= F.lit(horizon))
         write_version(kept, seen_root, version)
-        write_version(merged, counts_root, version)
+        write_version(fresh, counts_root, version)
 
     _run(read_landing_stream(spark, root, "api_snapshots"), handle, f"{out_root}/_progress")
     done = committed_versions(spark, counts_root)
     if not done:
         return spark.createDataFrame([], "account_id bigint, endpoint string, window_start timestamp, fetches bigint, failed bigint")
-    return spark.read.parquet(f"{counts_root}/version={done[-1]}")
+    added = spark.read.parquet(*[f"{counts_root}/version={v}" for v in done])
+    return added.groupBy(*keys).agg(F.sum("fetches").alias("fetches"), F.sum("failed").alias("failed"))
 
 
 def stream_dedup_fetches(spark: SparkSession, root: str) -> DataFrame:

@@ -63,6 +63,25 @@ def test_stream_fetch_health_equals_batch_rule(spark):
     assert _rows(got) == _rows(expected.select(*got.columns))
 
 
+def test_fetch_streams_over_restarts(spark, scratch_dir):
+    """Responses land in three parts with a restart after each (ids that different fetches share
+    would depend on the parts; these tables have none): no fetch counts or comes twice,
+    and each run writes only what it adds."""
+    landed = os.path.join(scratch_dir, "landed")
+    health, first = os.path.join(scratch_dir, "health"), os.path.join(scratch_dir, "first")
+    fetches = read_table(spark, _root("sf0.001"), "api_snapshots")
+    early, late = fetches.select(F.percentile_approx(F.unix_seconds("landed_at"), [0.4, 0.7])).first()[0]
+    second = F.unix_seconds("landed_at")
+    for part in (second <= early, (second > early) & (second <= late), second > late):
+        fetches.where(part).coalesce(1).write.mode("append").parquet(f"{landed}/api_snapshots.parquet")
+        counts = fetch_stream.fetch_health(spark, landed, health)
+        kept = fetch_stream.dedup_fetches(spark, landed, first)
+    assert _rows(counts) == _rows(fetch_stream.stream_fetch_health(spark, _root("sf0.001")))
+    assert _rows(kept.select(fetches.columns)) == _rows(snapshots.first_landings(fetches).select(fetches.columns))
+    added = [spark.read.parquet(f"{health}/counts/version={batch:012d}").agg(F.sum("fetches")).first()[0] for batch in range(3)]
+    assert all(added) and sum(added) == sum(row.fetches for row in counts.collect())
+
+
 def test_landing_engine_over_batches_with_a_stop(spark, scratch_dir, monkeypatch):
     """All landings applied in three micro-batches that mix landing order, with a stop
     after part of the last batch was written and a rerun of that batch: the state

@@ -12,13 +12,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.llm.flat_text import flat_slices, span_hashes
 
 #: Labelled documents a model is fitted on at most, taken by the hash of their ids.
 TRAINING_DOCS = 4000
+#: Bytes of text that the training sample has at most.
+TRAINING_BYTES = 64 << 20
 #: Lines that training sees as one chain; longer documents give several.
 CHAIN = 32
 ROUNDS = 200
@@ -185,13 +187,17 @@ def _odds(scores: np.ndarray) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality") -> LineModel | None:
     """Fit on at most ``TRAINING_DOCS`` documents that ``labels`` marks 1 (good) or 0 (bad).
 
-    Rows without an id or a label don't count. Without any labelled document there is no model.
+    The sample ends before its texts exceed ``TRAINING_BYTES``; a longer text is never in it. Rows
+    without an id or a label don't count; an id with both labels is bad. Without any labelled document there is no model.
     """
     marked = labels.select(F.col(id_col).alias("labelled_id"), F.col(label_col).cast("int").alias("label")).dropna()
-    chosen = marked.dropDuplicates(["labelled_id"]).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(TRAINING_DOCS)
+    chosen = marked.groupBy("labelled_id").agg(F.min("label").alias("label")).orderBy(F.xxhash64("labelled_id"), "labelled_id").limit(TRAINING_DOCS)
     texts = docs.select(F.col(id_col).alias("labelled_id"), F.col(text_col).alias("text"))
     # The sample is bounded, so it is small enough to broadcast.
-    sample = texts.join(F.broadcast(chosen), "labelled_id").select("labelled_id", "text", "label").toArrow().sort_by("labelled_id")
+    sample = texts.join(F.broadcast(chosen), "labelled_id").withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)))
+    so_far = Window.orderBy(F.xxhash64("labelled_id"), "labelled_id", "text").rowsBetween(Window.unboundedPreceding, 0)
+    fitting = sample.where(F.col("size") <= TRAINING_BYTES).withColumn("held", F.sum("size").over(so_far)).where(F.col("held") <= TRAINING_BYTES)
+    sample = fitting.select("labelled_id", "text", "label").toArrow().sort_by("labelled_id")
     if not len(sample):
         return None
     return fit_lines(sample["text"].combine_chunks(), sample["label"].to_numpy())

@@ -7,8 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-#: Working arrays take some 100 bytes for each byte of a slice.
-SLICE_BYTES = 1 << 20
+#: Working arrays take some 100 bytes for each byte of a slice. An executor has several workers, and
+#: those that wait for their next task keep most of that memory.
+SLICE_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)

@@ -29,9 +29,9 @@ SpanEncoder = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, n
 def char_classes() -> np.ndarray:
     """The class of every code point."""
     classes = np.zeros(0x110000, np.uint8)
-    points = [c for c in range(0x110000) if not 0xD800 <= c < 0xE000]
-    text = "".join(map(chr, points))
-    points = np.array(points)
+    points = np.concatenate([np.arange(0xD800), np.arange(0xE000, 0x110000)])
+    # One object for each character would take 100 MB in every worker.
+    text = points.astype("<u4").tobytes().decode("utf-32-le")
     for pattern, value in ((r"\p{White_Space}+", SPACE), (r"\p{L}+", LETTER), (r"\p{N}+", NUMBER)):
         for match in regex.finditer(pattern, text):
             classes[points[match.start() : match.end()]] = value

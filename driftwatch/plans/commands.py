@@ -20,7 +20,7 @@ from driftwatch.plans.origin import drift_origin
 from driftwatch.plans.reconcile import configured_accounts, configured_searches, configured_vars, diff, sync
 from driftwatch.plans.two_way import conflicts, settle
 from driftwatch.sources import configs, snapshots
-from driftwatch.sources.tables import State
+from driftwatch.sources.tables import State, empty_table
 from driftwatch.sources.versioned import committed_versions, write_version
 
 
@@ -45,7 +45,7 @@ def read_documents(spark: SparkSession, out_root: str) -> DataFrame:
     schema = "account_id bigint, body string, version string"
     paths = [f"{table}/version={version}" for version in committed_versions(spark, table)]
     if not paths:
-        return spark.createDataFrame([], schema)
+        return empty_table(spark, schema)
     saved = spark.read.schema(schema).option("basePath", table).parquet(*paths)
     # Only ids and versions are grouped; bodies are read for the rows that count.
     return saved.join(saved.groupBy("account_id").agg(F.max("version").alias("version")), ["account_id", "version"]).select("account_id", "body", "version")

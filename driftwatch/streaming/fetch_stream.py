@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.sources import snapshots
+from driftwatch.sources.tables import empty_table
 from driftwatch.sources.versioned import committed_versions, write_version
 from driftwatch.streaming.landing import default_output_root, read_landing_stream
 
@@ -71,7 +72,7 @@ def fetch_health(spark: SparkSession, root: str, out_root: str) -> DataFrame:
             seen = spark.read.parquet(f"{seen_root}/version={done[-1]}")
             on_time = on_time.join(seen.select("fetch_id"), "fetch_id", "left_anti")
         else:
-            seen = spark.createDataFrame([], "fetch_id bigint, window_start timestamp")
+            seen = empty_table(spark, "fetch_id bigint, window_start timestamp")
         fresh = on_time.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("fetches"), F.count(F.when(~F.col("valid"), 1)).alias("failed")
         )
@@ -86,7 +87,7 @@ def fetch_health(spark: SparkSession, root: str, out_root: str) -> DataFrame:
     _run(read_landing_stream(spark, root, "api_snapshots"), handle, f"{out_root}/_progress")
     done = committed_versions(spark, counts_root)
     if not done:
-        return spark.createDataFrame([], "account_id bigint, endpoint string, window_start timestamp, fetches bigint, failed bigint")
+        return empty_table(spark, "account_id bigint, endpoint string, window_start timestamp, fetches bigint, failed bigint")
     added = spark.read.parquet(*[f"{counts_root}/version={v}" for v in done])
     return added.groupBy(*keys).agg(F.sum("fetches").alias("fetches"), F.sum("failed").alias("failed"))
 

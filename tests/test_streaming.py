@@ -1,5 +1,6 @@
 """Streaming jobs end in the same state as their batch counterparts."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -144,3 +145,22 @@ def test_batch_writes_only_the_accounts_it_refreshes(spark, scratch_dir):
         assert [row for row in after[name] if account not in row] == [row for row in before[name] if account not in row]
     assert [row.name for row in engine.result("remote_searches").filter(F.col("account_id") == account).collect()] == ["only one"]
     assert any(account in row and "only one" in row for row in after["changes"])
+
+
+def test_streams_start_python_workers_only_to_parse_uploads(spark, scratch_dir, monkeypatch):
+    """Made-up upload: empty tables and commit marks need no rows from Python."""
+    from driftwatch import schemas
+    from driftwatch.streaming.landing import LandingEngine
+
+    now = dt.datetime(2026, 1, 1)
+    body = '[[searches]]\nname = "a"\nquery = "b"\n'
+    uploads = spark.createDataFrame([(1, 7, now, now, body)], schemas.CONFIG_DOCS)
+
+    def from_python(*args, **kwargs):
+        raise AssertionError("rows from Python")
+
+    monkeypatch.setattr(type(spark), "createDataFrame", from_python)
+    engine = LandingEngine(spark, os.path.join(scratch_dir, "engine"), track_drift=True)
+    engine.process(uploads, None, 0)
+    assert _rows(engine.result("local_searches")) == [(7, 0, "a", "b")]
+    assert [(row.account_id, row.op, row.name) for row in engine.result("changes").collect()] == [(7, "create", "a")]

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm import byte_bpe, exact_dedup, language_id, mixing, near_dup
-from driftwatch.llm.ship import ship_package, small_batches
+from driftwatch.llm.ship import ship_package
 from driftwatch.session import materialize, new_run_dir
+from driftwatch.sources.batches import small_batches
 
 #: Texts whose n-grams are further out of place than this in every language are in none of them.
 LEAST_LANGUAGE_SCORE = 0.25

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm import alignment, byte_bpe, exact_dedup, language_id, line_quality, metric_search, mixing, near_dup, packing, pii, token_store
-from driftwatch.llm.ship import ship_package, small_batches
+from driftwatch.llm.ship import ship_package
 from driftwatch.session import materialize, new_run_dir
+from driftwatch.sources.batches import small_batches
 
 #: From this probability on a document counts as good.
 GOOD = 0.3

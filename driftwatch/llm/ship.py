@@ -11,18 +11,6 @@ from pyspark.sql import SparkSession
 import driftwatch
 
 
-#: Rows that go to a Python worker at once. Batches count rows, not bytes, so with long
-#: texts Spark's default of 10,000 takes hundreds of MB on either side.
-TEXT_ROWS = 1000
-
-
-def small_batches(spark: SparkSession) -> None:
-    """Lower the session's Arrow batch size to ``TEXT_ROWS``, unless it is lower already."""
-    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(name)) <= TEXT_ROWS:
-        spark.conf.set(name, TEXT_ROWS)
-
-
 def ship_package(spark: SparkSession) -> None:
     """Send the package's modules to all executors, once for each Spark application, so that
     their Python workers need no installed copy."""

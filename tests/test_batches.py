@@ -2,8 +2,9 @@
 
 import pyarrow as pa
 
+from driftwatch import schemas
 from driftwatch.sources import configs
-from driftwatch.sources.batches import SLICE_BYTES, small_slices
+from driftwatch.sources.batches import SLICE_BYTES, TEXT_ROWS, small_slices
 
 
 def test_slices_keep_all_rows_in_order_and_are_small():
@@ -26,3 +27,15 @@ def test_uploads_are_parsed_a_few_at_a_time():
     parsed = list(configs._decode_batches(iter([batch])))
     assert sum(part.num_rows for part in parsed) == 5_000
     assert max(part.num_rows for part in parsed) < 1_000
+
+
+def test_parsing_uploads_takes_small_batches_from_spark(spark):
+    session = spark.newSession()
+    configs.parse_uploads(session.createDataFrame([], schemas.CONFIG_DOCS))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": pa.array([batch.num_rows])})
+
+    rows = session.range(0, 3 * TEXT_ROWS, 1, 1).mapInArrow(sizes, "size long").collect()
+    assert [row["size"] for row in rows] == [TEXT_ROWS] * 3
